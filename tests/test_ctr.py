@@ -1,10 +1,76 @@
 import pytest
+from pyspark.sql import functions as F
 
-from clickstat.plans import ctr
-from tests.conftest import assert_matches_sql, plan_sql, tables_dir
+from clickstat.plans import attribution, ctr
+from tests.conftest import assert_matches_sql, plan_sql, rows_of, tables_dir
 
+SQL_CHECKED = {
+    "ctr_by_campaign": ctr.ctr_by_campaign,
+    "ctr_all_impressions": ctr.ctr_all_impressions,
+    "ctr_hourly": ctr.ctr_hourly,
+    "ctr_sliding_windows": ctr.ctr_sliding_windows,
+    "ctr_daily": ctr.ctr_daily,
+    "campaign_ctr_totals": ctr.campaign_ctr_totals,
+    "top_campaigns_daily": ctr.top_campaigns_daily,
+    "click_attribution": attribution.click_attribution,
+    "unmatched_clicks": attribution.unmatched_clicks,
+    "foreign_user_clicks": attribution.foreign_user_clicks,
+    "click_delay_histogram": attribution.click_delay_histogram,
+    "attribution_window_sensitivity": attribution.attribution_window_sensitivity,
+    "clicks_per_impression": attribution.clicks_per_impression,
+}
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
-def test_ctr_by_campaign_matches_sql(spark, duck, sf):
+
+@pytest.mark.parametrize("name", sorted(SQL_CHECKED))
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_query_matches_sql(spark, duck, sf, name):
     folder = tables_dir(sf)
+    assert_matches_sql(SQL_CHECKED[name](spark, folder), duck(folder), plan_sql(name))
+
+
+def test_ctr_by_campaign_smallest(spark, duck):
+    folder = tables_dir("sf0.001")
     assert_matches_sql(ctr.ctr_by_campaign(spark, folder), duck(folder), plan_sql("ctr_by_campaign"))
+
+
+def test_approx_counts_within_bounds(spark):
+    folder = tables_dir("sf0.01")
+    exact = ctr.ctr_by_campaign(spark, folder).alias("e")
+    approx = ctr.ctr_approx_distinct(spark, folder).alias("a")
+    joined = exact.join(
+        approx, F.col("e.campaign_id").eqNullSafe(F.col("a.campaign_id")) & (F.col("e.window_start") == F.col("a.window_start")), "full"
+    )
+    rows = joined.select("e.impressions", "a.impressions", "e.clicks", "a.clicks", "e.window_end", "a.window_end").collect()
+    assert rows
+    for ei, ai, ec, ac, ee, ae in rows:
+        assert ei is not None and ai is not None, "key sets differ"
+        assert ee == ae
+        for e, a in ((ei, ai), (ec, ac)):
+            assert abs(a - e) <= (1 if e < 20 else 0.05 * e)
+
+
+def test_clicks_never_fall_with_wider_bounds(spark):
+    rows = attribution.attribution_window_sensitivity(spark, tables_dir("sf0.01")).collect()
+    by_campaign = {}
+    for r in rows:
+        by_campaign.setdefault(r.campaign_id, []).append((r.bound_s, r.impressions, r.clicks))
+    for values in by_campaign.values():
+        values.sort()
+        for (_, i0, c0), (_, i1, c1) in zip(values, values[1:]):
+            assert i1 >= i0 and c1 >= c0
+
+
+def test_ctr_all_clicks_equal_reference_clicks(spark):
+    folder = tables_dir("sf0.01")
+    ref = {(r.campaign_id, r.window_start): r.clicks for r in ctr.ctr_by_campaign(spark, folder).collect()}
+    for r in ctr.ctr_all_impressions(spark, folder).collect():
+        assert r.clicks == ref.get((r.campaign_id, r.window_start), 0)
+
+
+def test_repeating_input_changes_nothing(spark, tmp_path):
+    folder = tables_dir("sf0.001")
+    doubled = tmp_path / "doubled"
+    for name in ("impressions", "ad_clicks"):
+        df = spark.read.parquet(f"{folder}/{name}.parquet")
+        df.union(df).orderBy(F.rand(7)).write.parquet(str(doubled / f"{name}.parquet"))
+    assert rows_of(ctr.ctr_by_campaign(spark, str(doubled))) == rows_of(ctr.ctr_by_campaign(spark, folder))
