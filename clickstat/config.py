@@ -12,12 +12,12 @@ class CtrSettings:
     A click is attributed to an impression with the same ``impr_id`` when it happens
     between the impression and ``attribution_ms`` later, both ends included. Pairs are
     counted in tumbling windows of ``window`` on the impression's time. Streams tolerate
-    ``watermark_delay`` of disorder on each input and commit every ``trigger``.
+    ``lateness_ms`` of disorder on each input and commit every ``trigger``.
     """
 
     attribution_ms: int = 15_000
     window: str = "30 seconds"
-    watermark_delay: str = "5 seconds"
+    lateness_ms: int = 5_000
     trigger: str = "30 seconds"
     # Result files roll at 128 MB; a file closes at each trigger, which meets the
     # 15 minute age limit whenever the trigger is shorter.
@@ -26,5 +26,11 @@ class CtrSettings:
     # A campaign directory gets its ready marker this long after its first commit.
     marker_delay_ms: int = 60_000
 
+    @property
+    def watermark_delay(self) -> str:
+        """The delay to give ``withWatermark`` so that only rows more than ``lateness_ms``
+        behind are late: Spark treats a row exactly at the watermark as late."""
+        return f"{self.lateness_ms + 1} milliseconds"
+
 
 DEFAULT = CtrSettings()
