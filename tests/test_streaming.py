@@ -202,3 +202,19 @@ def test_first_arrival_dedup(spark, replay):
     query.processAllAvailable()
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert got == [("a", "u1", "c", T0 + 1000), ("b", "u2", "c", T0 + 2000)]
+
+
+def test_landing_keeps_reused_ids_out_beyond_the_watermark(spark, replay, tmp_path):
+    from clickstat.streaming.dedup import read_landed, start_first_arrival_landing
+
+    hour = 3_600_000
+    replay.put("impressions", [("a", "u1", "c", T0), ("b", "u2", "c", T0 + 1000)])
+    out = str(tmp_path / "landed")
+    query = start_first_arrival_landing(replay.stream("impressions"), out, str(tmp_path / "cp"), trigger={"availableNow": True})
+    query.awaitTermination()
+    # The same id again, hours later: its state has long expired.
+    replay.put("impressions", [("a", "other", "c", T0 + 5 * hour), ("d", "u4", "c", T0 + 5 * hour)])
+    query = start_first_arrival_landing(replay.stream("impressions"), out, str(tmp_path / "cp"), trigger={"availableNow": True})
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in read_landed(spark, out).select("impr_id", "user_id", "campaign_id", "ts").collect())
+    assert got == [("a", "u1", "c", T0), ("b", "u2", "c", T0 + 1000), ("d", "u4", "c", T0 + 5 * hour)]
