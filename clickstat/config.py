@@ -26,6 +26,13 @@ class CtrSettings:
     # A campaign directory gets its ready marker this long after its first commit.
     marker_delay_ms: int = 60_000
 
+    @property
+    def window_ms(self) -> int:
+        """The tumbling window length in milliseconds."""
+        amount, unit = self.window.split()
+        scale = {"second": 1_000, "seconds": 1_000, "minute": 60_000, "minutes": 60_000, "hour": 3_600_000, "hours": 3_600_000}
+        return int(amount) * scale[unit]
+
     @property
     def watermark_delay(self) -> str:
         """The delay to give ``withWatermark`` so that only rows more than ``lateness_ms``
