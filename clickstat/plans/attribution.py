@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.config import DEFAULT, CtrSettings
-from clickstat.operators.attribution import click_side, impression_side, pair_condition
+from clickstat.operators.attribution import attribute_clicks, click_side, impression_side, pair_condition
 from clickstat.plans.ctr import attributed_pairs
 from clickstat.session import use_utc
 from clickstat.sources.tables import read_clicks, read_impressions
@@ -16,8 +16,12 @@ SENSITIVITY_BOUNDS_S = (5, 10, 15, 30, 60)
 
 
 def click_attribution(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
-    """Every impression and click row pair that the attribution rule matches."""
-    pairs = attributed_pairs(spark, tables_dir, settings)
+    """Every impression and click row pair that the attribution rule matches.
+
+    Repeated input rows give repeated pairs, so the inputs are joined as stored.
+    """
+    use_utc(spark)
+    pairs = attribute_clicks(read_impressions(spark, tables_dir), read_clicks(spark, tables_dir), settings.attribution_ms)
     return pairs.select(
         "impr_id",
         "campaign_id",
@@ -61,7 +65,7 @@ def unmatched_clicks(spark: SparkSession, tables_dir: str, settings: CtrSettings
 
 def foreign_user_clicks(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
     """Per campaign, attributed clicks and those whose user differs from the impression's user."""
-    pairs = attributed_pairs(spark, tables_dir, settings)
+    pairs = attributed_pairs(spark, tables_dir, settings, users=True)
     foreign = (
         F.col("impr_user_id").isNotNull()
         & F.col("click_user_id").isNotNull()

@@ -19,7 +19,7 @@ def campaign_reach(spark: SparkSession, tables_dir: str, settings: CtrSettings =
     A clicking user is the click's own user, over clicks attributed to the campaign's
     impressions of that day.
     """
-    joined = impressions_with_clicks(spark, tables_dir, settings).withColumn("day", utc_day("impr_ts"))
+    joined = impressions_with_clicks(spark, tables_dir, settings, users=True).withColumn("day", utc_day("impr_ts"))
     return joined.groupBy("campaign_id", "day").agg(
         F.count_distinct("impr_user_id").alias("users"),
         F.count_distinct(F.when(F.col("matched"), F.col("click_user_id"))).alias("clicking_users"),

@@ -13,19 +13,47 @@ from clickstat.session import use_utc
 from clickstat.sources.tables import read_campaigns, read_clicks, read_impressions
 
 
-def attributed_pairs(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
-    """All impression and click pairs of ``tables_dir`` under the attribution rule."""
+def distinct_events(
+    spark: SparkSession, tables_dir: str, users: bool = False, keep_unkeyed: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Impression and click rows reduced to the columns a distinct-count query reads.
+
+    Exact repeats are removed with a map-side combine before any shuffle, so even a
+    group of copies holding a large share of all rows reaches the join as a handful of
+    rows and cannot multiply the pairs. Queries that count distinct ids give the same
+    result either way. ``users`` keeps the user ids; ``keep_unkeyed`` keeps impressions
+    without an id (they still count as shown).
+    """
     use_utc(spark)
-    return attribute_clicks(
-        read_impressions(spark, tables_dir), read_clicks(spark, tables_dir), settings.attribution_ms
-    )
+    no_user = F.lit(None).cast("string").alias("user_id")
+    impressions = read_impressions(spark, tables_dir).where(F.col("ts").isNotNull())
+    if not keep_unkeyed:
+        impressions = impressions.where(F.col("impr_id").isNotNull())
+    clicks = read_clicks(spark, tables_dir).where(F.col("impr_id").isNotNull() & F.col("ts").isNotNull())
+    impr_user = F.col("user_id") if users else no_user
+    click_user = F.col("user_id") if users else no_user
+    impressions = impressions.select("impr_id", impr_user.alias("user_id"), "campaign_id", "ts").distinct()
+    clicks = clicks.select("click_id", "impr_id", click_user.alias("user_id"), "ts").distinct()
+    return impressions, clicks
+
+
+def attributed_pairs(
+    spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT, users: bool = False
+) -> DataFrame:
+    """Impression and click pairs under the attribution rule, repeats of input rows collapsed.
 
+    For queries that count distinct ids; ``click_attribution`` keeps every row pair.
+    """
+    impressions, clicks = distinct_events(spark, tables_dir, users)
+    return attribute_clicks(impressions, clicks, settings.attribution_ms)
 
-def impressions_with_clicks(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
+
+def impressions_with_clicks(
+    spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT, users: bool = False
+) -> DataFrame:
     """Every impression with a time, joined to its attributed clicks when it has any."""
-    use_utc(spark)
-    shown = read_impressions(spark, tables_dir).where(F.col("ts").isNotNull())
-    return attribute_clicks(shown, read_clicks(spark, tables_dir), settings.attribution_ms, how="left")
+    impressions, clicks = distinct_events(spark, tables_dir, users, keep_unkeyed=True)
+    return attribute_clicks(impressions, clicks, settings.attribution_ms, how="left")
 
 
 def ctr_by_campaign(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
