@@ -218,3 +218,52 @@ def test_landing_keeps_reused_ids_out_beyond_the_watermark(spark, replay, tmp_pa
     query.awaitTermination()
     got = sorted(tuple(r) for r in read_landed(spark, out).select("impr_id", "user_id", "campaign_id", "ts").collect())
     assert got == [("a", "u1", "c", T0), ("b", "u2", "c", T0 + 1000), ("d", "u4", "c", T0 + 5 * hour)]
+
+
+def _records(spark, rows, topic):
+    import json as _json
+
+    from pyspark.sql import functions as F
+
+    fields = ["impr_id", "user_id", "campaign_id", "ts"] if topic == "impressions" else ["click_id", "impr_id", "user_id", "ts"]
+    out = []
+    for offset, row in enumerate(rows):
+        doc = {k: v for k, v in zip(fields, row) if v is not None}
+        key = row[0].encode() if row[0] is not None else None
+        out.append((key, _json.dumps(doc).encode(), topic, 0, offset, None))
+    return spark.createDataFrame(out, schemas.MESSAGE).withColumn("timestamp", F.current_timestamp())
+
+
+def test_continuous_job_writes_marked_csv_store(spark, tmp_path):
+    import os
+    import time as _time
+
+    from clickstat.config import CtrSettings
+    from clickstat.sources.results import read_results
+    from clickstat.streaming.job import start_ctr_job
+
+    root = tmp_path / "job"
+    for topic, rows in (
+        ("impressions", [r for r in GOLDEN_IMPRESSIONS if r[3] is not None] + FLUSH_IMPRESSION),
+        ("clicks", GOLDEN_CLICKS + FLUSH_CLICK),
+    ):
+        _records(spark, rows, topic).coalesce(1).write.parquet(str(root / topic))
+    imps = stream_table(spark, str(root / "impressions"), "impression_messages")
+    clicks = stream_table(spark, str(root / "clicks"), "click_messages")
+    out = str(root / "out")
+    settings = CtrSettings(marker_delay_ms=0)
+    query = start_ctr_job(spark, imps, clicks, out, str(root / "cp"), settings, trigger={"availableNow": True})
+    query.awaitTermination()
+    batch = window_ctr(
+        attribute_clicks(_batch(spark, GOLDEN_IMPRESSIONS, "impressions"), _batch(spark, GOLDEN_CLICKS, "ad_clicks"))
+    )
+    assert rows_of(read_results(spark, out)) == rows_of(batch)
+    dirs = sorted(d for d in os.listdir(out) if d.startswith("campaign_id="))
+    assert dirs == ["campaign_id=__HIVE_DEFAULT_PARTITION__", "campaign_id=campaign-1", "campaign_id=campaign-2"]
+    part = next(f for f in os.listdir(os.path.join(out, "campaign_id=campaign-1")) if f.startswith("part-"))
+    first_line = open(os.path.join(out, "campaign_id=campaign-1", part)).readline().strip()
+    assert first_line.count(",") == 4 and "campaign" not in first_line
+    deadline = _time.time() + 30
+    while _time.time() < deadline and not all(os.path.exists(os.path.join(out, d, "_SUCCESS")) for d in dirs):
+        _time.sleep(0.5)
+    assert all(os.path.exists(os.path.join(out, d, "_SUCCESS")) for d in dirs)
