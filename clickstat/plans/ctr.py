@@ -30,10 +30,13 @@ def distinct_events(
     if not keep_unkeyed:
         impressions = impressions.where(F.col("impr_id").isNotNull())
     clicks = read_clicks(spark, tables_dir).where(F.col("impr_id").isNotNull() & F.col("ts").isNotNull())
-    impr_user = F.col("user_id") if users else no_user
-    click_user = F.col("user_id") if users else no_user
-    impressions = impressions.select("impr_id", impr_user.alias("user_id"), "campaign_id", "ts").distinct()
-    clicks = clicks.select("click_id", "impr_id", click_user.alias("user_id"), "ts").distinct()
+    if users:
+        return (
+            impressions.select("impr_id", "user_id", "campaign_id", "ts").distinct(),
+            clicks.select("click_id", "impr_id", "user_id", "ts").distinct(),
+        )
+    impressions = impressions.select("impr_id", "campaign_id", "ts").distinct().withColumn("user_id", no_user)
+    clicks = clicks.select("click_id", "impr_id", "ts").distinct().withColumn("user_id", no_user)
     return impressions, clicks
 
 
