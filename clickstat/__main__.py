@@ -14,7 +14,7 @@ from __future__ import annotations
 import argparse
 from datetime import datetime, timezone
 
-from clickstat.plans import attribution, audience, ctr, generation, latency, messages, publishing, quality, storage
+from clickstat.plans import attribution, audience, ctr, generation, latency, messages, publishing, quality, sql, storage
 from clickstat.session import build_session
 
 TABLE_QUERIES = {
@@ -53,6 +53,7 @@ TABLE_QUERIES = {
     "ctr_results_publish": publishing.ctr_results_publish,
     "click_generation": generation.click_generation,
     "window_finalization_latency": latency.window_finalization_latency,
+    "ctr_by_campaign_sql": sql.ctr_by_campaign_sql,
 }
 
 

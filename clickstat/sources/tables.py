@@ -62,3 +62,21 @@ def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+EVENT_VIEWS = ("impressions", "ad_clicks", "campaigns", "impression_messages", "click_messages")
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> list[str]:
+    """Registers each frame as a temporary view under its keyword name (batch or stream).
+
+    Registering again replaces the view, so setup can run any number of times.
+    """
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return sorted(frames)
+
+
+def register_tables(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = EVENT_VIEWS) -> list[str]:
+    """Registers the tables of ``tables_dir`` as temporary views named after them."""
+    return register_views(spark, **{name: read_table(spark, tables_dir, name) for name in names})

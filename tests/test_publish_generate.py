@@ -1,4 +1,5 @@
 import json
+import time
 import math
 import re
 
@@ -100,3 +101,61 @@ def test_generation_ignores_partitioning(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert split == rows_of(generation.click_generation(spark, folder, seed=3))
     assert split != rows_of(generation.click_generation(spark, folder, seed=4))
+
+
+def test_generated_impressions_follow_the_rules(spark):
+    import duckdb
+
+    from clickstat.operators.generation import generate_impressions
+
+    rows = 30_000
+    df = generate_impressions(spark, rows, seed=11, start_ms=1_704_067_200_000, partitions=7)
+    got = df.collect()
+    assert len(got) == rows
+    assert all(re.fullmatch(r"impr-[a-zA-Z0-9]{8}", r.impr_id) for r in got)
+    assert all(re.fullmatch(r"user-[a-zA-Z0-9]{6}", r.user_id) for r in got)
+    times = sorted(r.ts for r in got)
+    assert times[0] == 1_704_067_200_000 and all(b - a == 200 for a, b in zip(times, times[1:]))
+    for c in ("campaign-1", "campaign-2", "campaign-3"):
+        share = sum(r.campaign_id == c for r in got) / rows
+        assert abs(share - 1 / 3) <= 4 * math.sqrt((1 / 3) * (2 / 3) / rows)
+    assert len({r.impr_id for r in got}) >= rows - 2
+    # The same rows under another partitioning, and the campaign draw repeated in DuckDB.
+    assert rows_of(generate_impressions(spark, rows, 11, 1_704_067_200_000, partitions=2)) == rows_of(df)
+    sample = sorted(got, key=lambda r: r.ts)[:50]
+    picks = duckdb.sql(
+        "SELECT CAST('0x' || substr(md5('11:campaign:' || i), 1, 8) AS BIGINT) % 3 + 1 AS k FROM range(50) t(i) ORDER BY i"
+    ).fetchall()
+    assert [r.campaign_id for r in sample] == [f"campaign-{k}" for (k,) in picks]
+
+
+def test_generated_stream_agrees_with_table(spark, tmp_path):
+    from clickstat.operators.generation import generate_impression_stream, generate_impressions
+
+    stream = generate_impression_stream(spark, rows_per_batch=500, seed=5, start_ms=0)
+    out = str(tmp_path / "gen")
+    query = (
+        stream.writeStream.format("parquet")
+        .option("checkpointLocation", str(tmp_path / "cp"))
+        .trigger(processingTime="1 second")
+        .start(out)
+    )
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and (query.lastProgress is None or query.lastProgress["batchId"] < 1):
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    landed = spark.read.parquet(out)
+    n = landed.count()
+    assert n >= 500 and n % 500 == 0
+    assert rows_of(landed) == rows_of(generate_impressions(spark, n, seed=5, start_ms=0))
+
+
+def test_sql_form_matches_dataframe_form(spark):
+    from clickstat.plans import sql
+    from clickstat.plans.ctr import ctr_by_campaign
+
+    folder = tables_dir("odd")
+    assert rows_of(sql.ctr_by_campaign_sql(spark, folder)) == rows_of(ctr_by_campaign(spark, folder))
+    assert {"impressions", "ad_clicks"} <= {t.name for t in spark.catalog.listTables()}
