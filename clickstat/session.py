@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "clickstat") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, adaptive execution, no UI."""
+    """A session with the settings the jobs assume: UTC, adaptive execution, no UI.
+
+    Streaming state lives in RocksDB with changelog checkpoints, so large join and
+    aggregation state stays off the JVM heap and each commit uploads only changes.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -19,6 +23,11 @@ def build_session(master: str | None = None, app_name: str = "clickstat") -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         .getOrCreate()
     )
 
