@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickstat.sinks.markers import path_exists
+from clickstat.sources.files import path_exists
 from clickstat.streaming.queries import first_arrivals
 
 
