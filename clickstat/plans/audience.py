@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickstat.config import DEFAULT, CtrSettings
 from clickstat.functions.text import strip_unicode
 from clickstat.functions.time import utc_day
-from clickstat.plans.ctr import impressions_with_clicks
+from clickstat.plans.ctr import shown_and_paired
 from clickstat.session import use_utc
 from clickstat.sources.tables import read_campaigns, read_impressions
 
@@ -19,10 +19,14 @@ def campaign_reach(spark: SparkSession, tables_dir: str, settings: CtrSettings =
     A clicking user is the click's own user, over clicks attributed to the campaign's
     impressions of that day.
     """
-    joined = impressions_with_clicks(spark, tables_dir, settings, users=True).withColumn("day", utc_day("impr_ts"))
-    return joined.groupBy("campaign_id", "day").agg(
-        F.count_distinct("impr_user_id").alias("users"),
-        F.count_distinct(F.when(F.col("matched"), F.col("click_user_id"))).alias("clicking_users"),
+    return shown_and_paired(
+        spark,
+        tables_dir,
+        {"campaign_id": F.col("campaign_id"), "day": utc_day("ts")},
+        {"users": F.col("user_id")},
+        {"clicking_users": F.col("click_user_id")},
+        settings,
+        users=True,
     )
 
 

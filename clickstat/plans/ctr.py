@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickstat.config import DEFAULT, CtrSettings
 from clickstat.functions.time import utc_day
 from clickstat.operators.attribution import attribute_clicks
-from clickstat.operators.counting import ratio, window_ctr, window_ctr_all
+from clickstat.operators.counting import ratio, window_ctr
 from clickstat.session import use_utc
 from clickstat.sources.tables import read_campaigns, read_clicks, read_impressions
 
@@ -51,12 +51,42 @@ def attributed_pairs(
     return attribute_clicks(impressions, clicks, settings.attribution_ms)
 
 
-def impressions_with_clicks(
-    spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT, users: bool = False
+def shown_and_paired(
+    spark: SparkSession,
+    tables_dir: str,
+    keys: dict[str, Column],
+    shown: dict[str, Column],
+    paired: dict[str, Column],
+    settings: CtrSettings = DEFAULT,
+    users: bool = False,
 ) -> DataFrame:
-    """Every impression with a time, joined to its attributed clicks when it has any."""
+    """Distinct counts over all impressions shown, beside distinct counts over attributed pairs.
+
+    ``keys`` are expressions of the impression's columns (``campaign_id`` and ``ts``);
+    ``shown`` counts run over every impression with a time, ``paired`` counts over the
+    attributed pairs placed by their impression. The two are aggregated separately and
+    joined per group (one row each), so unclicked impressions never pass through the
+    join or an ``Expand``; groups without a pair get 0.
+    """
     impressions, clicks = distinct_events(spark, tables_dir, users, keep_unkeyed=True)
-    return attribute_clicks(impressions, clicks, settings.attribution_ms, how="left")
+    shown_counts = impressions.groupBy(*(c.alias(k) for k, c in keys.items())).agg(
+        *(F.count_distinct(c).alias(k) for k, c in shown.items())
+    )
+    keyed = impressions.where(F.col("impr_id").isNotNull())
+    pairs = attribute_clicks(keyed, clicks, settings.attribution_ms).select(
+        F.col("impr_id"), F.col("campaign_id"), F.col("impr_ts").alias("ts"), "click_id", "click_user_id"
+    )
+    paired_counts = pairs.groupBy(*(c.alias(f"p_{k}") for k, c in keys.items())).agg(
+        *(F.count_distinct(c).alias(k) for k, c in paired.items())
+    )
+    on = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"p_{k}"))
+        on = cond if on is None else on & cond
+    joined = shown_counts.join(paired_counts, on, "left")
+    return joined.select(
+        *keys, *shown, *(F.coalesce(F.col(k), F.lit(0)).alias(k) for k in paired)
+    )
 
 
 def ctr_by_campaign(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
@@ -89,16 +119,36 @@ def ctr_all_impressions(spark: SparkSession, tables_dir: str, settings: CtrSetti
     Every impression with a time counts in its window, clicked or not; ``ctr`` is null
     for a group whose impressions all lack an id.
     """
-    return window_ctr_all(impressions_with_clicks(spark, tables_dir, settings), settings.window)
+    size = F.lit(settings.window_ms)
+    start = F.col("ts") - F.pmod(F.col("ts"), size)
+    counts = shown_and_paired(
+        spark,
+        tables_dir,
+        {"campaign_id": F.col("campaign_id"), "start_ms": start},
+        {"impressions": F.col("impr_id")},
+        {"clicks": F.col("click_id")},
+        settings,
+    )
+    return counts.select(
+        "campaign_id",
+        F.timestamp_millis("start_ms").alias("window_start"),
+        F.timestamp_millis(F.col("start_ms") + size).alias("window_end"),
+        "impressions",
+        "clicks",
+        ratio("clicks", "impressions").alias("ctr"),
+    )
 
 
-def _shown_clicked(joined: DataFrame, keys: list[str]) -> DataFrame:
-    counted = joined.groupBy(*keys).agg(
-        F.count_distinct("impr_id").alias("shown"),
-        F.count_distinct(F.when(F.col("matched"), F.col("impr_id"))).alias("clicked"),
-        F.count_distinct(F.when(F.col("matched"), F.col("click_id"))).alias("clicks"),
+def _shown_clicked(spark: SparkSession, tables_dir: str, keys: dict[str, Column], settings: CtrSettings) -> DataFrame:
+    counts = shown_and_paired(
+        spark,
+        tables_dir,
+        keys,
+        {"shown": F.col("impr_id")},
+        {"clicked": F.col("impr_id"), "clicks": F.col("click_id")},
+        settings,
     )
-    return counted.select(
+    return counts.select(
         *keys,
         "shown",
         "clicked",
@@ -113,8 +163,7 @@ def ctr_daily(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFA
 
     ``ctr`` divides by clicked impressions, ``ctr_all`` by all impressions shown.
     """
-    joined = impressions_with_clicks(spark, tables_dir, settings).withColumn("day", utc_day("impr_ts"))
-    return _shown_clicked(joined, ["campaign_id", "day"])
+    return _shown_clicked(spark, tables_dir, {"campaign_id": F.col("campaign_id"), "day": utc_day("ts")}, settings)
 
 
 def campaign_ctr_totals(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
@@ -124,7 +173,7 @@ def campaign_ctr_totals(spark: SparkSession, tables_dir: str, settings: CtrSetti
     campaign; Spark broadcasts the list only if its measured size is under the
     broadcast threshold.
     """
-    totals = _shown_clicked(impressions_with_clicks(spark, tables_dir, settings), ["campaign_id"])
+    totals = _shown_clicked(spark, tables_dir, {"campaign_id": F.col("campaign_id")}, settings)
     listed = read_campaigns(spark, tables_dir).select(
         F.col("campaign_id").alias("listed_id"), "campaign_name", "status"
     )
