@@ -263,6 +263,10 @@ def test_continuous_job_writes_marked_csv_store(spark, tmp_path):
     part = next(f for f in os.listdir(os.path.join(out, "campaign_id=campaign-1")) if f.startswith("part-"))
     first_line = open(os.path.join(out, "campaign_id=campaign-1", part)).readline().strip()
     assert first_line.count(",") == 4 and "campaign" not in first_line
+    # A file the sink never committed (a failed batch would leave one) is not read.
+    with open(os.path.join(out, "campaign_id=campaign-1", "part-orphan.csv"), "w") as stray:
+        stray.write(first_line + "\n")
+    assert rows_of(read_results(spark, out)) == rows_of(batch)
     deadline = _time.time() + 30
     while _time.time() < deadline and not all(os.path.exists(os.path.join(out, d, "_SUCCESS")) for d in dirs):
         _time.sleep(0.5)
