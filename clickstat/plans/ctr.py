@@ -191,6 +191,47 @@ def campaign_ctr_totals(spark: SparkSession, tables_dir: str, settings: CtrSetti
     )
 
 
+def campaign_status_ctr(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
+    """Whole-period totals per campaign status, to spot paused or ended campaigns still serving.
+
+    Each impression takes the status its campaign has in the campaign list;
+    impressions whose campaign is not listed (or is null) form the group with
+    ``known`` false. ``campaigns`` counts the distinct campaign ids that showed an
+    impression in the group; shown, clicked, clicks and both rates are distinct counts
+    within the group, as in ``campaign_ctr_totals``. The list is joined to the rows,
+    not to per-campaign totals, so an impression id used by two campaigns of one
+    status still counts once. Spark broadcasts the list only if its measured size is
+    under the broadcast threshold; the distinct counts aggregate by id first, so a
+    status holding most rows is still spread over many tasks.
+    """
+    impressions, clicks = distinct_events(spark, tables_dir, keep_unkeyed=True)
+    listed = read_campaigns(spark, tables_dir).select(F.col("campaign_id").alias("listed_id"), "status")
+
+    def with_status(rows: DataFrame) -> DataFrame:
+        joined = rows.join(listed, rows.campaign_id == listed.listed_id, "left")
+        return joined.withColumn("known", F.col("listed_id").isNotNull())
+
+    shown = with_status(impressions).groupBy("known", "status").agg(
+        F.count_distinct("campaign_id").alias("campaigns"), F.count_distinct("impr_id").alias("shown")
+    )
+    pairs = attribute_clicks(impressions.where(F.col("impr_id").isNotNull()), clicks, settings.attribution_ms)
+    paired = with_status(pairs).groupBy(
+        F.col("known").alias("p_known"), F.col("status").alias("p_status")
+    ).agg(F.count_distinct("impr_id").alias("clicked"), F.count_distinct("click_id").alias("clicks"))
+    on = (F.col("known") == F.col("p_known")) & F.col("status").eqNullSafe(F.col("p_status"))
+    joined = shown.join(paired, on, "left").select(
+        "known",
+        "status",
+        "campaigns",
+        "shown",
+        F.coalesce(F.col("clicked"), F.lit(0)).alias("clicked"),
+        F.coalesce(F.col("clicks"), F.lit(0)).alias("clicks"),
+    )
+    return joined.select(
+        "*", ratio("clicks", "clicked").alias("ctr"), ratio("clicks", "shown").alias("ctr_all")
+    )
+
+
 def top_campaigns_daily(
     spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT, top: int = 10
 ) -> DataFrame:

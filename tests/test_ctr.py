@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from clickstat import schemas
 from clickstat.plans import attribution, ctr
 from tests.conftest import assert_matches_sql, plan_sql, rows_of, tables_dir
 
@@ -11,6 +12,7 @@ SQL_CHECKED = {
     "ctr_sliding_windows": ctr.ctr_sliding_windows,
     "ctr_daily": ctr.ctr_daily,
     "campaign_ctr_totals": ctr.campaign_ctr_totals,
+    "campaign_status_ctr": ctr.campaign_status_ctr,
     "top_campaigns_daily": ctr.top_campaigns_daily,
     "click_attribution": attribution.click_attribution,
     "unmatched_clicks": attribution.unmatched_clicks,
@@ -74,3 +76,36 @@ def test_repeating_input_changes_nothing(spark, tmp_path):
         df = spark.read.parquet(f"{folder}/{name}.parquet")
         df.union(df).orderBy(F.rand(7)).write.parquet(str(doubled / f"{name}.parquet"))
     assert rows_of(ctr.ctr_by_campaign(spark, str(doubled))) == rows_of(ctr.ctr_by_campaign(spark, folder))
+
+
+def test_campaign_status_ctr_small_tables(spark, tmp_path):
+    # Hand-made rows: an impression id used by two paused campaigns, an unlisted and a
+    # null campaign, an impression without an id and a click just outside the bound.
+    impressions = [
+        ("impr-a", "user-1", "campaign-1", 1_000),
+        ("impr-a", "user-1", "campaign-2", 1_000),
+        ("impr-b", "user-2", "campaign-3", 2_000),
+        ("impr-c", "user-3", "Campaign-1", 3_000),
+        ("impr-d", "user-4", None, 4_000),
+        (None, "user-5", "campaign-3", 5_000),
+        ("impr-e", "user-6", "campaign-3", None),
+    ]
+    clicks = [
+        ("click-1", "impr-a", "user-1", 16_000),
+        ("click-2", "impr-b", "user-2", 17_001),
+        ("click-3", "impr-c", "user-3", 3_000),
+        ("click-4", "impr-d", "user-4", 4_500),
+    ]
+    campaigns = [
+        ("campaign-1", "One", "paused", None),
+        ("campaign-2", "Two", "paused", None),
+        ("campaign-3", "Three", "active", None),
+    ]
+    for name, rows in (("impressions", impressions), ("ad_clicks", clicks), ("campaigns", campaigns)):
+        spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    got = {(r.known, r.status): r[2:] for r in ctr.campaign_status_ctr(spark, str(tmp_path)).collect()}
+    assert got == {
+        (True, "paused"): (2, 1, 1, 1, 1.0, 1.0),
+        (True, "active"): (1, 1, 0, 0, None, 0.0),
+        (False, None): (1, 2, 2, 2, 1.0, 1.0),
+    }
