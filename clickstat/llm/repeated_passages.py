@@ -31,16 +31,22 @@ def _eights(data: np.ndarray) -> np.ndarray:
     return np.ndarray((len(data) - 7,), ">u8", np.ascontiguousarray(data), strides=(1,))
 
 
-def pieces(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def seed_codes(data: np.ndarray) -> np.ndarray:
+    """A hash for the ``SEED`` bytes from each place on."""
+    if len(data) < MATCH:
+        return np.zeros(0, np.uint64)
+    eights = _eights(data).astype(np.uint64)
+    codes = np.zeros(len(eights) - SEED + 8, np.uint64)
+    for i in range(0, SEED, 8):
+        codes = mixed(codes + eights[i : i + len(codes)])
+    return codes
+
+
+def pieces(block: TextBlock, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same smallest seed hash: the hash, the text, and first and last window start."""
     none = np.zeros(0, np.int64)
-    if len(block.data) < MATCH:
-        return none.astype(np.uint64), none, none, none
-    eights = _eights(block.data).astype(np.uint64)
-    size = len(eights) - SEED + 8
-    codes = np.zeros(size, np.uint64)
-    for i in range(0, SEED, 8):
-        codes = mixed(codes + eights[i : i + size])
+    if not len(codes):
+        return codes, none, none, none
     width, least = 1, codes
     while 2 * width <= MATCH - SEED + 1:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -58,7 +64,12 @@ def pieces(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 def _seed_counts(batches):
     for batch in batches:
         for block in text_blocks(batch["text"], BLOCK_BYTES):
-            found, n = np.unique(pieces(block)[0], return_counts=True)
+            codes = seed_codes(block.data)
+            seeds = pieces(block, codes)[0]
+            # One run may hold a seed twice, so places are counted; others that share a mark do no harm.
+            marks = np.zeros(1 << 20, bool)
+            marks[seeds >> np.uint64(44)] = True
+            found, n = np.unique(codes[marks[codes >> np.uint64(44)]], return_counts=True)
             yield pa.RecordBatch.from_pydict({"seed": found.view(np.int64), "n": n.astype(np.int64)})
 
 
@@ -120,7 +131,7 @@ def find_repeats(docs: DataFrame, shard_bytes: int = 1 << 22) -> DataFrame:
         for batch in batches:
             keys = batch["doc"].to_numpy(zero_copy_only=False)
             for block in text_blocks(batch["text"], BLOCK_BYTES):
-                seed, text, first, last = pieces(block)
+                seed, text, first, last = pieces(block, seed_codes(block.data))
                 mark = seed >> np.uint64(64 - MARK_BITS)
                 kept = np.flatnonzero(marks.value[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1))
                 seed, text, first, end = seed[kept], text[kept], first[kept], last[kept] + MATCH
