@@ -18,9 +18,16 @@ IMPRESSIONS_PER_SECOND = 5
 CAMPAIGNS = ("campaign-1", "campaign-2", "campaign-3")
 
 
-def row_identity(df: DataFrame) -> Column:
-    """A key unique to each stored row (file name and row index), repeats included."""
-    return F.concat_ws("#", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
+def with_copy_key(df: DataFrame) -> DataFrame:
+    """Adds ``row_key``, made of the row's content and a number that tells equal rows apart.
+
+    It does not depend on files or partitions. Equal rows are counted, with a map-side
+    combine, and written out again, so that each gets its own number.
+    """
+    columns = df.columns
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    numbered = counted.select(*columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    return numbered.select(*columns, F.to_json(F.struct(*columns, "copy")).alias("row_key"))
 
 
 def derive_clicks(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickstat.operators.generation import CLICK_PROBABILITY, MAX_CLICK_DELAY_S, derive_clicks, row_identity
+from clickstat.operators.generation import CLICK_PROBABILITY, MAX_CLICK_DELAY_S, derive_clicks, with_copy_key
 from clickstat.session import use_utc
 from clickstat.sources.tables import read_impressions
 
@@ -20,5 +21,5 @@ def click_generation(
 ) -> DataFrame:
     """Clicks for the impressions of ``tables_dir`` under the simulator's rules."""
     use_utc(spark)
-    impressions = read_impressions(spark, tables_dir)
-    return derive_clicks(impressions, row_identity(impressions), seed, probability, max_delay_s)
+    impressions = with_copy_key(read_impressions(spark, tables_dir))
+    return derive_clicks(impressions, F.col("row_key"), seed, probability, max_delay_s)

@@ -50,7 +50,8 @@ def window_finalization_latency(spark: SparkSession, tables_dir: str, settings:
     """
     use_utc(spark)
     size_ms = settings.window_ms
-    lag_ms = settings.attribution_ms + settings.lateness_ms
+    # The join and the window each act only once the watermark has passed their time, by 1 ms.
+    lag_ms = settings.attribution_ms + settings.lateness_ms + 2
     results = ctr_by_campaign(spark, tables_dir, settings).withColumn(
         "window_index", F.floor(F.unix_millis("window_start") / F.lit(size_ms)).cast("long")
     )

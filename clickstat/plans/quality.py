@@ -37,8 +37,8 @@ def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         reports.append(
             per_id.agg(
-                F.sum("rows").cast("long").alias("rows"),
-                F.sum("versions").cast("long").alias("distinct_rows"),
+                F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
+                F.coalesce(F.sum("versions"), F.lit(0)).cast("long").alias("distinct_rows"),
                 F.coalesce(F.sum(F.when(F.col(id_col).isNull(), F.col("rows"))), F.lit(0)).cast("long").alias("null_ids"),
                 F.count_if(F.col(id_col).isNotNull() & (F.col("versions") >= 2)).alias("conflicting_ids"),
             ).select(F.lit(name).alias("table_name"), "*")
@@ -89,7 +89,7 @@ def late_rows(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000) -> Da
 def watermark_delay_sensitivity(
     spark: SparkSession, tables_dir: str, delays_s: tuple[int, ...] = SENSITIVITY_DELAYS_S
 ) -> DataFrame:
-    """Rows late, and their share of all rows, per event table for several watermark delays."""
+    """Rows late, and their share of all rows (null for an empty table), per event table for several watermark delays."""
     use_utc(spark)
     reports = []
     for name, df in _lateness(spark, tables_dir):
@@ -105,7 +105,7 @@ def watermark_delay_sensitivity(
                 "table_name",
                 F.col("delay_s").cast("int").alias("delay_s"),
                 F.col("late_rows").cast("long").alias("late_rows"),
-                (F.col("late_rows") / F.col("rows")).alias("late_share"),
+                F.try_divide("late_rows", "rows").alias("late_share"),
             )
         )
     return _union(reports)
