@@ -7,6 +7,10 @@ Commands:
   correct TABLES_DIR STORE            rewrite the windows that late rows change
   scan ROOT [ROOT ...]                read result stores back; --preview for five rows
   markers STORE                       list campaign directories and their ready markers
+  job STORE CHECKPOINT                run the continuous job on the topics of --servers, or on
+                                      --folders of records; --once stops when all is read
+  publish {events,results} TABLES_DIR SERVERS
+                                      send events or click-through rows to their topics
 """
 
 from __future__ import annotations
@@ -14,8 +18,14 @@ from __future__ import annotations
 import argparse
 from datetime import datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from clickstat.plans import attribution, audience, ctr, generation, latency, messages, publishing, quality, sql, storage
 from clickstat.session import build_session
+from clickstat.sinks.topics import publish
+from clickstat.sources.tables import stream_table
+from clickstat.sources.topics import read_topic
+from clickstat.streaming.job import release_markers, start_ctr_job
 
 TABLE_QUERIES = {
     "ctr_by_campaign": ctr.ctr_by_campaign,
@@ -58,6 +68,18 @@ TABLE_QUERIES = {
 }
 
 
+def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.servers:
+        records = [read_topic(spark, args.servers, topic) for topic in ("impressions", "clicks")]
+    else:
+        records = [stream_table(spark, folder, name) for folder, name in zip(args.folders, ("impression_messages", "click_messages"), strict=True)]
+    query = start_ctr_job(spark, *records, args.store, args.checkpoint, trigger={"availableNow": True} if args.once else None)
+    try:
+        query.awaitTermination()
+    finally:
+        release_markers(spark, query)
+
+
 def _utc(text: str) -> datetime:
     value = datetime.fromisoformat(text)
     return value if value.tzinfo else value.replace(tzinfo=timezone.utc)
@@ -88,6 +110,17 @@ def main(argv: list[str] | None = None) -> None:
     scan.add_argument("--preview", action="store_true")
     markers = sub.add_parser("markers")
     markers.add_argument("store")
+    job = sub.add_parser("job")
+    job.add_argument("store")
+    job.add_argument("checkpoint")
+    source = job.add_mutually_exclusive_group(required=True)
+    source.add_argument("--servers", help="Kafka bootstrap servers")
+    source.add_argument("--folders", nargs=2, metavar=("IMPRESSIONS", "CLICKS"), help="folders of Parquet files with topic records")
+    job.add_argument("--once", action="store_true")
+    send = sub.add_parser("publish")
+    send.add_argument("what", choices=("events", "results"))
+    send.add_argument("tables_dir")
+    send.add_argument("servers")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -96,6 +129,13 @@ def main(argv: list[str] | None = None) -> None:
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
             return
+    elif args.command == "job":
+        _run_job(spark, args)
+        return
+    elif args.command == "publish":
+        messages_of = publishing.event_publish if args.what == "events" else publishing.ctr_results_publish
+        publish(messages_of(spark, args.tables_dir), args.servers)
+        return
     elif args.command == "backfill":
         df = storage.ctr_batch_backfill(spark, args.tables_dir, args.store)
     elif args.command == "overwrite":

@@ -41,20 +41,22 @@ def window_ctr(
     pairs: DataFrame,
     window: str = "30 seconds",
     slide: str | None = None,
-    approx_rsd: float | None = None,
+    sketch_bits: int | None = None,
 ) -> DataFrame:
     """Impressions, clicks and ``ctr = clicks / impressions`` per campaign and window.
 
     ``pairs`` comes from ``attribute_clicks``; windows are on the impression's time and
-    aligned to the epoch. With ``approx_rsd`` the two counts are HyperLogLog++ estimates
-    with that relative standard deviation.
+    aligned to the epoch. With ``sketch_bits`` the two counts are estimates from HyperLogLog
+    sketches of up to 2 ** ``sketch_bits`` registers, which stay small for small groups.
     """
     w = F.window("impr_time", window, slide) if slide else F.window("impr_time", window)
     keyed = pairs.withColumn("window", w)
-    if approx_rsd is not None:
+    if sketch_bits is not None:
         counted = keyed.groupBy("window", "campaign_id").agg(
-            F.approx_count_distinct("impr_id", approx_rsd).alias("impressions"),
-            F.approx_count_distinct("click_id", approx_rsd).alias("clicks"),
+            *(
+                F.hll_sketch_estimate(F.hll_sketch_agg(column, sketch_bits)).alias(name)
+                for column, name in (("impr_id", "impressions"), ("click_id", "clicks"))
+            )
         )
     else:
         counted = distinct_counts(

@@ -99,8 +99,8 @@ def ctr_by_campaign(spark: SparkSession, tables_dir: str, settings: CtrSettings
 
 
 def ctr_approx_distinct(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:
-    """As ``ctr_by_campaign`` with HyperLogLog++ estimates (1% relative error) of both counts."""
-    return window_ctr(attributed_pairs(spark, tables_dir, settings), settings.window, approx_rsd=0.01)
+    """As ``ctr_by_campaign`` with HyperLogLog estimates (under 1% relative error) of both counts."""
+    return window_ctr(attributed_pairs(spark, tables_dir, settings), settings.window, sketch_bits=14)
 
 
 def ctr_hourly(spark: SparkSession, tables_dir: str, settings: CtrSettings = DEFAULT) -> DataFrame:

@@ -46,7 +46,7 @@ def ctr_all_stream(impressions: DataFrame, clicks: DataFrame, settings: CtrSetti
 
 
 def first_arrivals(impressions: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """The first arrival of each ``impr_id``; later rows with that id are dropped.
+    """One row of each ``impr_id``, from the micro-batch in which it first arrives; later rows with that id are dropped.
 
     Rows without an id or a time are dropped. An id is remembered until the watermark
     (``delay`` behind the largest time seen) passes its first row's time plus ``delay``.

@@ -1,4 +1,8 @@
+from pyspark.sql import DataFrameWriter
+
+from clickstat import schemas
 from clickstat.__main__ import TABLE_QUERIES, main
+from clickstat.sources.results import read_results
 from tests.conftest import tables_dir
 
 
@@ -23,3 +27,29 @@ def test_backfill_then_scan(spark, tmp_path, capsys):
 
 def test_every_table_query_is_runnable():
     assert len(TABLE_QUERIES) >= 35
+
+
+def test_job_runs_over_folders_and_resumes(spark, tmp_path):
+    # Records made up for the test; the last ones close the windows of the first.
+    def record(topic, offset, value):
+        row = spark.createDataFrame([(None, value.encode(), topic, 0, offset, None)], schemas.MESSAGE)
+        row.write.mode("append").parquet(str(tmp_path / topic))
+
+    command = ["job", str(tmp_path / "store"), str(tmp_path / "checkpoint"), "--once", "--folders", str(tmp_path / "impressions"), str(tmp_path / "clicks")]
+    record("impressions", 0, '{"impr_id":"a","campaign_id":"c","ts":1000}')
+    record("clicks", 0, '{"click_id":"x","impr_id":"a","ts":2000}')
+    main(command)
+    assert read_results(spark, str(tmp_path / "store")).count() == 0
+    record("impressions", 1, '{"impr_id":"b","campaign_id":"c","ts":900000}')
+    record("clicks", 1, '{"click_id":"y","impr_id":"none","ts":900000}')
+    main(command)
+    assert [(r.campaign_id, r.impressions, r.clicks) for r in read_results(spark, str(tmp_path / "store")).collect()] == [("c", 1, 1)]
+
+
+def test_publish_sends_all_events_with_full_acknowledgement(spark, monkeypatch):
+    calls = []
+    monkeypatch.setattr(DataFrameWriter, "format", lambda self, name: calls.append(name) or self)
+    monkeypatch.setattr(DataFrameWriter, "options", lambda self, **options: calls.append(options) or self)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self: calls.append(self._df.columns))
+    main(["publish", "events", tables_dir("sf0.001"), "broker:9092"])
+    assert calls == ["kafka", {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}, ["key", "value", "topic"]]

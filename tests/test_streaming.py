@@ -220,6 +220,26 @@ def test_landing_keeps_reused_ids_out_beyond_the_watermark(spark, replay, tmp_pa
     assert got == [("a", "u1", "c", T0), ("b", "u2", "c", T0 + 1000), ("d", "u4", "c", T0 + 5 * hour)]
 
 
+def test_landing_takes_the_first_arrival_of_a_batch_read_by_many_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from clickstat.streaming.dedup import read_landed, start_first_arrival_landing
+
+    schema = "impr_id string, user_id string, campaign_id string, ts long, position long"
+    rows = spark.range(2000).select(
+        F.concat(F.lit("i"), F.col("id") % 50).alias("impr_id"),
+        F.concat(F.lit("u"), F.col("id")).alias("user_id"),
+        F.lit("c").alias("campaign_id"),
+        F.lit(T0).alias("ts"),
+        F.col("id").alias("position"),
+    )
+    rows.orderBy(F.desc("position")).repartition(7).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    start_first_arrival_landing(stream, str(tmp_path / "out"), str(tmp_path / "cp"), ("position",), {"availableNow": True}).awaitTermination()
+    got = {(r.impr_id, r.user_id) for r in read_landed(spark, str(tmp_path / "out")).collect()}
+    assert got == {(f"i{i}", f"u{i}") for i in range(50)}
+
+
 def _records(spark, rows, topic):
     import json as _json
 
