@@ -5,7 +5,8 @@ merging their joined bytes gives the same two tokens back. ``Transducer`` turns
 a machine that reads a byte at a time. A state holds all ways in which the text so far can
 go on: how far into a token each one is, and the tokens on which they still differ. A token
 is put out as soon as all ways agree on it. States and steps are built when first needed
-and kept, so common byte sequences cost one lookup a byte.
+and kept. The distinct words of many texts go through the machine side by side, so that
+numpy looks up one byte of each at a time.
 
 A token id list is kept as binary, four little-endian bytes for each id.
 """
@@ -14,10 +15,13 @@ from __future__ import annotations
 
 import base64
 import codecs
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +30,15 @@ from pyspark.sql import functions as F
 # \s is spelled out, as regular expression libraries differ on control characters.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 
-STATES_KEPT = 100_000
-PIECES_KEPT = 300_000
+STATE_BITS = 19
+STATES_KEPT = 1 << 18
+STEP_BYTES = 1 << 16
+SHORT_PIECE = 64
+FEW_TOKENS = 16
+END = 0xFF  # never part of UTF-8, so it can stand for the end of a piece
 DECODE_TOKENS = 1 << 16
 LONG_TEXT = 1 << 20
+GROUP_PIECES = 1 << 19
 
 
 class Transducer:
@@ -40,15 +49,21 @@ class Transducer:
         self.bytes_of = {rank: token for token, rank in tokens.items()}
         self.children: list[dict[int, int]] = [{}]
         self.token_at: dict[int, int] = {}
+        self.below: list[list[int]] = [[]]
         for token, rank in tokens.items():
             node = 0
             for byte in token:
                 if byte not in self.children[node]:
                     self.children[node][byte] = len(self.children)
                     self.children.append({})
+                    self.below.append([])
                 node = self.children[node][byte]
+                if len(self.below[node]) <= FEW_TOKENS:
+                    self.below[node].append(rank)
             self.token_at[node] = rank
         self.never = max(self.bytes_of) + 1
+        self.whole = pa.array(list(tokens), pa.binary())
+        self.whole_ranks = np.array(list(tokens.values()))
         self.edges: dict[int, tuple[list[int] | None, list[int] | None]] = {}
         self.fits: dict[tuple[int | None, int], bool] = {}
         self._forget()
@@ -57,54 +72,129 @@ class Transducer:
         """Only the start: nothing read, no token before."""
         self.states = [((0, None, ()),)]
         self.numbers = {self.states[0]: 0}
-        self.steps: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-
-    def encode(self, piece: bytes) -> list[int]:
-        whole = self.ranks.get(piece)
-        if whole is not None:
-            return [whole]
+        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+        # The same steps for numpy, 0 where unknown: the place of the output in ``pool``, its length and the next state.
+        # Keys begin with the byte, so that bytes which never occur take no memory.
+        self.table = np.zeros(256 << STATE_BITS, np.int64)
+        self.pool = array("I", range(self.never))
+
+    def encode(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each of the binary ``pieces``, none of them empty."""
+        ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)
+        found, first = [pa.array([], pa.list_(pa.uint32()))], 0
+        while first < len(pieces):
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + STEP_BYTES, "right")))
+            found.append(self._encode_some(pieces[first:last]))
+            first = last
+        return pa.concat_arrays(found)
+
+    def _encode_some(self, pieces: pa.Array) -> pa.ListArray:
+        sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
+        token = pc.index_in(pieces, self.whole)
+        known = np.flatnonzero(token.is_valid())
+        longer = [(i, self._encode_long(pieces[i].as_py())) for i in np.flatnonzero((sizes > SHORT_PIECE) & token.is_null().to_numpy(zero_copy_only=False)).tolist()]
         if len(self.states) > STATES_KEPT:
             self._forget()
-        state, out, steps = 0, [], self.steps
-        for byte in piece[:-1]:
-            step = steps[state].get(byte) or self._step(state, byte)
-            state = step[0]
-            if step[1]:
-                out += step[1]
-        return out + self._end(state, piece[-1]) if piece else out
-
-    def _end(self, state: int, byte: int) -> list[int]:
-        """The tokens still held back when ``byte`` is the last: the one way that ends in a token here."""
-        for node, last, tail in self.states[state]:
-            token = self.token_at.get(self.children[node].get(byte))
-            if token is not None and self._may_follow(last, token):
-                return [*tail, token]
-        raise ValueError("the vocabulary lacks a byte")
-
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
+        owners, places, lengths = [known], [self.whole_ranks[token.drop_null().to_numpy()]], [np.ones(len(known), np.int64)]
+
+        # All short pieces go through the machine side by side, the longest first.
+        data = np.frombuffer(b"".join(pieces.to_pylist()) + b"\0", np.uint8)
+        todo = np.flatnonzero((sizes <= SHORT_PIECE) & token.is_null().to_numpy(zero_copy_only=False))
+        todo = todo[np.argsort(-sizes[todo], kind="stable")]
+        begin, state = (np.cumsum(sizes) - sizes)[todo], np.zeros(len(todo), np.int64)
+        for at in range(int(sizes[todo].max(initial=-1)) + 1):
+            going, reading = np.searchsorted(-sizes[todo], [-at, -at - 1], "right")
+            byte = data[begin[:going] + at].astype(np.int64)
+            byte[reading:] = END
+            keys = byte << STATE_BITS | state[:going]
+            step = self.table[keys]
+            if not step.all():
+                for key in np.unique(keys[step == 0]).tolist():
+                    goal, out = self.steps.get(key) or self._step(key)
+                    self.table[key] = (len(self.pool) << 8 | len(out)) << 24 | goal
+                    self.pool.extend(out)
+                step = self.table[keys]
+            state[:going] = step & 0xFFFFFF
+            length = step >> 24 & 0xFF
+            output = np.flatnonzero(length)
+            owners.append(todo[output])
+            places.append(step[output] >> 32)
+            lengths.append(length[output])
+
+        pool = [np.array(self.pool, np.uint32)]
+        for i, ids in longer:
+            owners.append(np.array([i]))
+            places.append(np.array([sum(map(len, pool))]))
+            lengths.append(np.array([len(ids)]))
+            pool.append(np.array(ids, np.uint32))
+        owner, place, length = map(np.concatenate, (owners, places, lengths))
+        order = np.argsort(owner, kind="stable")
+        owner, place, length = owner[order], place[order], length[order]
+        ends = np.cumsum(length)
+        ids = np.concatenate(pool)[np.repeat(place - ends + length, length) + np.arange(length.sum())]
+        starts = np.concatenate([[0], ends])[np.searchsorted(owner, np.arange(len(pieces) + 1))]
+        return pa.ListArray.from_arrays(starts.astype(np.int32), ids)
+
+    def _encode_long(self, piece: bytes) -> list[int]:
+        state, out = 0, []
+        for byte in (*piece, END):
+            if len(self.states) > STATES_KEPT:
+                ways = self.states[state]
+                self._forget()
+                state = self._number(ways)
+            key = byte << STATE_BITS | state
+            state, ids = self.steps.get(key) or self._step(key)
+            out += ids
+        return out
+
+    def _number(self, ways: tuple) -> int:
+        number = self.numbers.setdefault(ways, len(self.states))
+        if number == len(self.states):
+            self.states.append(ways)
+        return number
+
+    def _step(self, key: int) -> tuple[int, tuple[int, ...]]:
+        """The next state and the output for a state and a byte. At the end, the one way that ends in a token wins."""
+        byte, state = key >> STATE_BITS, key & (1 << STATE_BITS) - 1
+        if byte == END:
+            self.steps[key] = step = (1, next(tail for node, _, tail in self.states[state] if node == 0))
+            return step
         ways = []
         for node, last, tail in self.states[state]:
             node = self.children[node].get(byte)
             if node is None:
                 continue
-            if self.children[node]:
-                ways.append((node, last, tail))
             token = self.token_at.get(node)
-            if token is not None and self._may_follow(last, token):
+            if token is not None and (token in last if type(last) is tuple else self._may_follow(last, token)):
                 ways.append((0, token, (*tail, token)))
+            if self.children[node]:
+                left = self._still_open(last, node)
+                if left != ():
+                    ways.append((node, left, tail))
         tails = [tail for _, _, tail in ways]
         low, high = min(tails), max(tails)
         agreed = 0
         while agreed < len(low) and low[agreed] == high[agreed]:
             agreed += 1
         after = tuple([(node, last, tail[agreed:]) for node, last, tail in ways] if agreed else ways)
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
-            self.steps.append({})
-        self.steps[state][byte] = step = (number, low[:agreed])
+        self.steps[key] = step = (self._number(after), low[:agreed])
         return step
 
+    def _still_open(self, last: int | tuple[int, ...] | None, node: int) -> int | tuple[int, ...] | None:
+        """The tokens that may yet come of ``node`` after ``last`` if they are few, else ``last`` itself.
+
+        It ends hopeless ways early and makes states alike, so that there are fewer of them.
+        """
+        below = self.below[node]
+        if len(below) > FEW_TOKENS:
+            return last
+        if type(last) is tuple:
+            return tuple([t for t in last if t in below and t != self.token_at.get(node)])
+        pair = (last, ~node)
+        if pair not in self.fits:
+            self.fits[pair] = tuple([t for t in below if t != self.token_at.get(node) and self._may_follow(last, t)])
+        return self.fits[pair]
+
     def _may_follow(self, last: int | None, token: int) -> bool:
         """Whether merging leaves the border between two tokens alone.
 
@@ -157,46 +247,48 @@ class Transducer:
         return self.edges[token][side]
 
 
-class _Pieces(dict):
-    """Packed ids by piece of text. When it is full, its content serves once more as ``older``."""
-
-    def __init__(self, transducer: Transducer) -> None:
-        super().__init__()
-        self.transducer = transducer
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.older.get(piece)
-        if ids is None:
-            ids = np.array(self.transducer.encode(piece.encode()), "<u4").tobytes()
-        if len(piece) <= 64:
-            if len(self) >= PIECES_KEPT:
-                self.older = dict(self)
-                self.clear()
-            self[piece] = ids
-        return ids
-
-
 class Codec:
     """A vocabulary with what has been learned about it so far; travels as the vocabulary alone."""
 
     def __init__(self, tokens: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.tokens, self.pattern = tokens, pattern
-        self.pieces: _Pieces | None = None
+        self.transducer: Transducer | None = None
 
     def __reduce__(self):
         return Codec, (self.tokens, self.pattern)
 
     def _ready(self) -> None:
-        if self.pieces is None:
-            self.pieces = _Pieces(Transducer(self.tokens))
+        if self.transducer is None:
+            self.transducer = Transducer(self.tokens)
             self.split = regex.compile(self.pattern)
-            self.bytes_of = self.pieces.transducer.bytes_of
+            self.vocabulary = pa.array(map(self.transducer.bytes_of.get, range(self.transducer.never)), pa.binary())
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The packed ids of each text."""
         self._ready()
-        pieces = self.split.findall(text) if len(text) < LONG_TEXT else (match[0] for match in self.split.finditer(text))
-        return b"".join(map(self.pieces.__getitem__, pieces))
+        pieces: list[str] = []
+        ends = [0]
+        for text in texts:
+            if len(text) >= LONG_TEXT:
+                yield from self._packed(pieces, ends)
+                pieces, ends = [], [0]
+                parts = batched((match[0] for match in self.split.finditer(text)), GROUP_PIECES)
+                yield b"".join(ids for part in parts for ids in self._packed(part, [0, len(part)]))
+                continue
+            pieces += self.split.findall(text)
+            ends.append(len(pieces))
+            if len(pieces) >= GROUP_PIECES:
+                yield from self._packed(pieces, ends)
+                pieces, ends = [], [0]
+        yield from self._packed(pieces, ends)
+
+    def _packed(self, pieces: Sequence[str], ends: list[int]) -> Iterator[bytes]:
+        """The packed ids of each stretch of ``pieces`` between two ``ends``; each distinct piece is looked up once."""
+        coded = pa.array(pieces, pa.string()).dictionary_encode()
+        found = self.transducer.encode(coded.dictionary.cast(pa.binary())).take(coded.indices)
+        ids, edges = found.flatten().to_numpy(), found.offsets.to_numpy()[ends]
+        for first, last in pairwise(edges - edges[0]):
+            yield ids[first:last].tobytes()
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """The text in parts, as soon as their characters are complete; broken bytes become U+FFFD."""
@@ -204,7 +296,8 @@ class Codec:
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         ids = np.asarray(ids)
         for first in range(0, len(ids), DECODE_TOKENS):
-            yield decoder.decode(b"".join(map(self.bytes_of.__getitem__, ids[first : first + DECODE_TOKENS].tolist())))
+            tokens = self.vocabulary.take(pa.array(ids[first : first + DECODE_TOKENS]))
+            yield decoder.decode(tokens.buffers()[2] or b"")
         yield decoder.decode(b"", final=True)
 
 
@@ -220,7 +313,7 @@ def encode(spark: SparkSession, codec: Codec, text: Column) -> Column:
 
     @F.arrow_udf("binary")
     def token_ids(texts: pa.Array) -> pa.Array:
-        return pa.array((shared.value.encode(t.as_py() or "") for t in texts), pa.binary())
+        return pa.array(shared.value.encode(t.as_py() or "" for t in texts), pa.binary())
 
     return token_ids(text)
 
