@@ -30,15 +30,15 @@ from pyspark.sql import functions as F
 # \s is spelled out, as regular expression libraries differ on control characters.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 
-STATE_BITS = 19
-STATES_KEPT = 1 << 18
-STEP_BYTES = 1 << 16
+STATE_BITS = 18
+STATES_KEPT = 1 << 17
+STEP_BYTES = 1 << 15
 SHORT_PIECE = 64
 FEW_TOKENS = 16
 END = 0xFF  # never part of UTF-8, so it can stand for the end of a piece
 DECODE_TOKENS = 1 << 16
 LONG_TEXT = 1 << 20
-GROUP_PIECES = 1 << 19
+GROUP_PIECES = 1 << 18
 
 
 class Transducer:
@@ -49,18 +49,20 @@ class Transducer:
         self.bytes_of = {rank: token for token, rank in tokens.items()}
         self.children: list[dict[int, int]] = [{}]
         self.token_at: dict[int, int] = {}
-        self.below: list[list[int]] = [[]]
+        below: list[list[int]] = [[]]
         for token, rank in tokens.items():
             node = 0
             for byte in token:
                 if byte not in self.children[node]:
                     self.children[node][byte] = len(self.children)
                     self.children.append({})
-                    self.below.append([])
+                    below.append([])
                 node = self.children[node][byte]
-                if len(self.below[node]) <= FEW_TOKENS:
-                    self.below[node].append(rank)
+                if len(below[node]) <= FEW_TOKENS:
+                    below[node].append(rank)
             self.token_at[node] = rank
+        # The tokens that go on from a node, where they are few.
+        self.below = [tuple(t for t in ranks if t != self.token_at.get(node)) if len(ranks) <= FEW_TOKENS else None for node, ranks in enumerate(below)]
         self.never = max(self.bytes_of) + 1
         self.whole = pa.array(list(tokens), pa.binary())
         self.whole_ranks = np.array(list(tokens.values()))
@@ -186,13 +188,13 @@ class Transducer:
         It ends hopeless ways early and makes states alike, so that there are fewer of them.
         """
         below = self.below[node]
-        if len(below) > FEW_TOKENS:
+        if below is None:
             return last
         if type(last) is tuple:
-            return tuple([t for t in last if t in below and t != self.token_at.get(node)])
+            return tuple([t for t in last if t in below])
         pair = (last, ~node)
         if pair not in self.fits:
-            self.fits[pair] = tuple([t for t in below if t != self.token_at.get(node) and self._may_follow(last, t)])
+            self.fits[pair] = tuple([t for t in below if self._may_follow(last, t)])
         return self.fits[pair]
 
     def _may_follow(self, last: int | None, token: int) -> bool:
@@ -253,19 +255,15 @@ class Codec:
     def __init__(self, tokens: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self.tokens, self.pattern = tokens, pattern
         self.transducer: Transducer | None = None
+        self.vocabulary: pa.Array | None = None
 
     def __reduce__(self):
         return Codec, (self.tokens, self.pattern)
 
-    def _ready(self) -> None:
-        if self.transducer is None:
-            self.transducer = Transducer(self.tokens)
-            self.split = regex.compile(self.pattern)
-            self.vocabulary = pa.array(map(self.transducer.bytes_of.get, range(self.transducer.never)), pa.binary())
-
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
-        self._ready()
+        if self.transducer is None:
+            self.transducer, self.split = Transducer(self.tokens), regex.compile(self.pattern)
         pieces: list[str] = []
         ends = [0]
         for text in texts:
@@ -292,7 +290,9 @@ class Codec:
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """The text in parts, as soon as their characters are complete; broken bytes become U+FFFD."""
-        self._ready()
+        if self.vocabulary is None:
+            bytes_of = {rank: token for token, rank in self.tokens.items()}
+            self.vocabulary = pa.array(map(bytes_of.get, range(max(bytes_of) + 1)), pa.binary())
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         ids = np.asarray(ids)
         for first in range(0, len(ids), DECODE_TOKENS):
