@@ -133,6 +133,17 @@ def test_bpe_gives_the_ids_of_the_merge_rule(spark, docs):
     assert "".join(codec.decode([half])) == "�"
 
 
+def test_bpe_ids_do_not_depend_on_what_is_remembered(monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    texts = [text or "" for text in TEXTS] + ["".join(random.Random(5).choices("aeinst", k=700))]
+    expected = list(byte_bpe.Codec(ranks).encode(texts))
+    for name, value in {"STATES_KEPT": 300, "STEP_BYTES": 512, "GROUP_PIECES": 50, "LONG_TEXT": 1000}.items():
+        monkeypatch.setattr(byte_bpe, name, value)
+    assert list(byte_bpe.Codec(ranks).encode(texts)) == expected
+    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in expected] == known.encode_ordinary_batch(texts, num_threads=1)
+
+
 def test_rule_counts(docs):
     found = quality.count_rules(pa.array(TEXTS))
     for i, text in enumerate(TEXTS):
