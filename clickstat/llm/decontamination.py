@@ -7,6 +7,9 @@ then gives the vectors. In a last pass, stretches of text whose cosine with an i
 candidates. A candidate counts if it has most of the item's words in the same order and the
 end of the item, where the answer stands, among them.
 
+An item that many documents give away makes its own words usual. Items with few rare words
+are therefore also sought in a second space, in which each of their words has a weight.
+
 Only the benchmark is broadcast, in blocks of a fixed number of items.
 """
 
@@ -30,7 +33,8 @@ DIMENSIONS = 64
 class Thresholds:
     """``cosine`` admits candidates; ``common`` and ``answer`` are shares of an item's words and of its last ones.
 
-    Words in more than ``usual`` of all passages do not tell items apart and have no weight.
+    Words in more than ``usual`` of all passages tell items apart badly and have no weight at
+    first. An item with no more other words than a match may lack is sought by all its words too.
     """
 
     usual: float = 0.005
@@ -78,8 +82,11 @@ def passage_words(batches, known: Vocabulary):
             yield int(starts[-1]), cells // passages, cells % passages
 
 
-def word_weights(docs: DataFrame, vocabulary: Vocabulary, max_share: float) -> np.ndarray:
-    """Inverse document frequency of each word over all passages; 0 for words in more than ``max_share`` of them."""
+def word_weights(docs: DataFrame, vocabulary: Vocabulary, max_share: float) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequency of each word over all passages, and whether it is in more than ``max_share`` of them.
+
+    Such a usual word weighs as much as one just below the limit, so its weight is never zero.
+    """
     shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.words)
 
     def count(batches):
@@ -94,7 +101,8 @@ def word_weights(docs: DataFrame, vocabulary: Vocabulary, max_share: float) -> n
     counts = np.zeros(size + 1, np.int64)
     counts[found["word"]] = found["passages"]
     # In a small corpus a word may be in a few passages whatever their share.
-    return np.where(counts[:-1] <= max(max_share * counts[-1], 5), np.log((1 + counts[-1]) / (1 + counts[:-1])), 0.0)
+    limit = max(max_share * counts[-1], 5)
+    return np.log((2 + counts[-1]) / (1 + np.minimum(counts[:-1], min(limit, counts[-1])))), counts[:-1] > limit
 
 
 def latent_words(docs: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> np.ndarray:
@@ -163,8 +171,8 @@ class Items:
         # Items of about the same length and need share their stretches of text.
         self.groups = {pair: np.flatnonzero((spans == pair[0]) & (need == pair[1])) for pair in sorted(set(zip(spans.tolist(), need.tolist(), strict=True)))}
 
-    def search(self, known: np.ndarray, numbers: np.ndarray, latent: np.ndarray, firsts: np.ndarray):
-        """Yields text, item, cosine and share of common words for each item that a text gives away."""
+    def search(self, known: np.ndarray, numbers: np.ndarray, latent: np.ndarray, firsts: np.ndarray) -> dict[tuple[int, int], tuple[float, float]]:
+        """Share of common words and cosine for each text and key of an item that it gives away."""
         rare = np.flatnonzero(self.rare[numbers])
         sums = np.zeros((len(rare) + 1, latent.shape[1]))
         np.cumsum(latent[numbers[rare]], axis=0, out=sums[1:])
@@ -190,10 +198,9 @@ class Items:
                 share = common_words(self.masks[item], int(self.sizes[item]), words) / self.sizes[item]
                 end = min(int(self.sizes[item]), self.limits.answer_words)
                 if share >= self.limits.common and common_words(self.answers[item], end, words) >= self.limits.answer * end:
-                    pair = (int(text[at]), item)
+                    pair = (int(text[at]), self.keys[item])
                     best[pair] = max(best.get(pair, (0.0, 0.0)), (float(share), float(cosines[row, column])))
-        for (text, item), (share, cosine) in best.items():
-            yield text, self.keys[item], cosine, share
+        return best
 
 
 def _places(words: np.ndarray) -> dict[int, int]:
@@ -208,7 +215,7 @@ def find_leaks(docs: DataFrame, text: str, key: str, benchmark: DataFrame, item_
 
     ``common`` is the share of the item's words found in order. Items of fewer than
     ``min_words`` words are too short to tell from chance and are left out, and so are null
-    texts on either side. An item of usual words only has no direction and is not found. Keys are whole numbers. Rows that repeat a key give repeated rows.
+    texts on either side. Keys are whole numbers. Rows that repeat a key give repeated rows.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
@@ -229,20 +236,32 @@ def find_leaks(docs: DataFrame, text: str, key: str, benchmark: DataFrame, item_
 
 def _search(docs: DataFrame, keys: list[int], words: list[np.ndarray], limits: Thresholds) -> DataFrame:
     vocabulary = Vocabulary(np.concatenate(words))
-    latent = latent_words(docs, vocabulary, word_weights(docs, vocabulary, limits.usual))
-    items = Items(keys, [np.searchsorted(vocabulary.words, item) for item in words], latent, limits)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, latent, items))
+    weights, usual = word_weights(docs, vocabulary, limits.usual)
+    numbers = [np.searchsorted(vocabulary.words, item) for item in words]
+
+    def space(chosen: list[int], known: Vocabulary, weight: np.ndarray) -> tuple[Vocabulary, np.ndarray, Items]:
+        latent = latent_words(docs, known, weight)
+        return known, latent, Items(chosen, [np.searchsorted(known.words, words[i]) for i in chosen], latent, limits)
+
+    spaces = [space(list(range(len(words))), vocabulary, np.where(usual, 0.0, weights))]
+    short = [i for i, item in enumerate(numbers) if usual[item].mean() >= limits.common]
+    if short:
+        known = Vocabulary(np.concatenate([words[i] for i in short]))
+        spaces.append(space(short, known, weights[np.searchsorted(vocabulary.words, known.words)]))
+    shared = docs.sparkSession.sparkContext.broadcast(spaces)
 
     def search(batches):
-        (vocabulary, latent, items), hashed = shared.value, SpanHasher()
+        hashed = SpanHasher()
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 all_words, firsts = block_words(block, hashed)
-                places, numbers = vocabulary.find(all_words)
-                rows = list(items.search(places, numbers, latent, firsts))
-                if rows:
-                    text, item, cosine, common = zip(*rows, strict=True)
-                    doc = batch["doc"].take(pa.array([block.first + t for t in text]))
-                    yield pa.RecordBatch.from_arrays([doc, pa.array(item, pa.int64()), pa.array(cosine), pa.array(common)], names=["doc", "item", "cosine", "common"])
+                best: dict[tuple[int, int], tuple[float, float]] = {}
+                for known, latent, items in shared.value:
+                    for pair, found in items.search(*known.find(all_words), latent, firsts).items():
+                        best[pair] = max(best.get(pair, found), found)
+                if best:
+                    doc = batch["doc"].take(pa.array([block.first + text for text, _ in best]))
+                    common, cosine = zip(*best.values(), strict=True)
+                    yield pa.RecordBatch.from_arrays([doc, pa.array([keys[item] for _, item in best], pa.int64()), pa.array(cosine), pa.array(common)], names=["doc", "item", "cosine", "common"])
 
     return docs.mapInArrow(search, "doc long, item long, cosine double, common double")

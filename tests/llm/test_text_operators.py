@@ -121,6 +121,16 @@ def test_leaks_are_found_also_reworded(spark):
     assert decontamination.find_leaks(table, "text", "doc_id", benchmark.where("false"), "text", "item_id").count() == 0
 
 
+def test_an_item_in_a_third_of_the_documents_is_found(spark):
+    items = [words(50 + i, 40, "abcdefghijklmnop") for i in range(5)]
+    texts = [f"{words(1000 + i, 40, 'abcdefghijklmnop')} {items[3] if i % 3 == 0 else ''} {words(5000 + i, 40, 'abcdefghijklmnop')}" for i in range(900)]
+    texts[1] += " " + items[0]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(table, "text", "doc_id", benchmark, "text", "item_id")
+    assert sorted((r.doc, r.item) for r in found.collect()) == sorted([(1, 0), *((i, 3) for i in range(0, 900, 3))])
+
+
 def test_bpe_gives_the_ids_of_the_merge_rule(spark, docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
