@@ -1,7 +1,7 @@
-"""Document quality by simple rules and an isolation forest over the rules' statistics.
+"""Document quality by simple rules and an isolation forest over word length and signs.
 
 Plain rules reject texts that are very short or repeat themselves. The forest judges the
-rest: random splits of the statistics isolate an odd document after few steps, a usual one
+rest by what the rules do not look at: random splits of the statistics isolate an odd document after few steps, a usual one
 only after many. How odd is too odd is set by labelled documents.
 """
 
@@ -80,9 +80,13 @@ def fails_rules(counts: Column, min_words: int = 10, max_repeated_percent: int =
 
 
 def statistics(counts: dict[str, np.ndarray]) -> np.ndarray:
-    """A row of size-free statistics for each document."""
-    words, lines = np.maximum(counts["n_words"], 1), np.maximum(counts["n_lines"], 1)
-    return np.column_stack([counts["word_chars"] / words, counts["n_symbols"] / words, counts["n_dup_lines"] / lines, counts["n_repeat_words"] / words])
+    """Word length and signs per word of each document.
+
+    Repetition is left to the plain rules: good documents differ much in it, so it would
+    make some of them look odder than bad ones.
+    """
+    words = np.maximum(counts["n_words"], 1)
+    return np.column_stack([counts["word_chars"] / words, counts["n_symbols"] / words])
 
 
 @dataclass(frozen=True)
@@ -138,7 +142,7 @@ class QualityModel:
     limit: float
 
 
-def learn(docs: DataFrame, text: str, key: str, labels: DataFrame, good: str, sample_docs: int = 20_000, good_kept: float = 0.995) -> QualityModel:
+def learn(docs: DataFrame, text: str, key: str, labels: DataFrame, good: str, sample_docs: int = 20_000, good_kept: float = 0.95) -> QualityModel:
     """A forest from about ``sample_docs`` documents that pass the plain rules, and the limit of oddness.
 
     The limit is the one that best parts good from bad labelled documents (``good`` is 1 or 0)

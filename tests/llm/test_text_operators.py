@@ -172,6 +172,22 @@ def test_forest_finds_what_lies_apart():
     assert odd[0] < 0.5 < odd[1]
 
 
+def test_bad_documents_that_pass_the_rules_are_caught(spark):
+    # Made-up texts: good ones repeat lines and phrases to a varying degree, bad ones are full of table bars.
+    def text(i):
+        draw = random.Random(i)
+        parts = words(i, draw.randint(40, 200)).split()
+        if i % 10 == 0:
+            return " ".join(part + " |" * draw.randint(0, 1) for part in parts)
+        return " ".join(parts + parts[: draw.choice([0, 0, 0, 6, len(parts) // 10])]) + "\nsame line" * draw.choice([0, 0, 1, 5])
+
+    table = spark.createDataFrame([(i, text(i), int(i % 10 > 0)) for i in range(3000)], "doc_id long, text string, good int")
+    model = quality.learn(table.where("doc_id < 2000"), "text", "doc_id", table, "good")
+    judged = table.where("doc_id >= 2000").select("good", quality.rule_counts(F.col("text")).alias("counts")).where(~quality.fails_rules(F.col("counts")))
+    kept = {r.good: r.kept for r in judged.groupBy("good").agg(F.avg(quality.is_usual(spark, model, F.col("counts")).cast("int")).alias("kept")).collect()}
+    assert kept[1] > 0.9 and kept[0] < 0.1
+
+
 def test_toxicity_holds_on_unseen_texts(spark):
     # Made-up texts; one invented word stands for abuse.
     rows = [(i, words(i, 30) + (" zzbad" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(2500)]
