@@ -67,35 +67,38 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     return simhash(text)
 
 
-def covering_masks(radius: int) -> np.ndarray:
-    """Masks of which at least one is zero on any ``radius`` given bits.
+def covering_masks(radius: int, bits: np.ndarray = np.arange(BITS)) -> np.ndarray:
+    """Masks over the places ``bits``, of which at least one is zero on any ``radius`` of them.
 
-    Bit i gets a vector of radius + 1 binary elements; mask v keeps the bits whose vector
-    has an odd product with v. For ``radius`` vectors some v is even with all of them.
+    Each bit gets a vector of radius + 1 binary elements; mask v keeps the bits whose vector
+    has an odd product with v. For ``radius`` vectors some v is even with all of them. More
+    than ``radius`` bits get vectors that span all elements, so no mask is zero everywhere.
     """
-    size = 1 << (radius + 1)
-    vectors = np.random.default_rng(7).permutation(np.resize(np.arange(1, size), BITS))
-    kept = np.bitwise_count(np.arange(1, size)[:, None] & vectors) & 1
-    return (kept.astype(np.uint64) << np.arange(BITS, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
+    numbers = np.arange(1, 1 << (radius + 1))
+    units_first = numbers[np.argsort(np.bitwise_count(numbers), kind="stable")]
+    vectors = np.random.default_rng(7).permutation(np.resize(units_first, len(bits)))
+    kept = np.bitwise_count(numbers[:, None] & vectors) & 1
+    return (kept.astype(np.uint64) << bits.astype(np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
-def spanning_links(prints: np.ndarray, radius: int, masks: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect just what is connected within ``radius``, one at most for each fingerprint and table.
+def spanning_links(prints: np.ndarray, radius: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect just what is connected within ``radius``, one at most for each distinct fingerprint and table.
 
     A fingerprint that is reached once leaves the search, so a dense group costs little. A
-    large bucket is cut by the same masks again, as its pairs may also be far apart.
+    large bucket is cut again, as its pairs may also be far apart. The masks for that cover
+    the bits that still vary in it: the mask that made the bucket would not cut it, and the
+    others part pairs that only that mask brings together.
     """
-    if len(prints) > SMALL_BUCKET:
+    varying = np.flatnonzero(np.bitwise_or.reduce(prints ^ prints[0]) >> np.arange(BITS, dtype=np.uint64) & np.uint64(1))
+    if len(prints) > SMALL_BUCKET and len(varying) > radius:
         found = []
-        for mask in masks:
+        for mask in covering_masks(radius, varying):
             bucket = prints & mask
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-            if not len(cuts):
-                continue
             for part in np.split(prints[order], cuts):
                 if len(part) > 1:
-                    found += spanning_links(part, radius, masks)
+                    found += spanning_links(part, radius)
         return found
     found, rest = [], prints
     while len(rest) > 1:
@@ -136,7 +139,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         near = two[np.bitwise_count(values[two] ^ values[two + 1]) <= radius]
         found = [(values[near], values[near + 1])]
         for i in np.flatnonzero(sizes > 2):
-            found += spanning_links(values[edges[i] : edges[i + 1]], radius, masks)
+            found += spanning_links(values[edges[i] : edges[i + 1]], radius)
         a, b = (np.concatenate(side).view(np.int64) for side in zip(*found, strict=True))
         if len(a):
             yield pa.RecordBatch.from_pydict({"a": a, "b": b})

@@ -95,7 +95,7 @@ def test_large_buckets_keep_all_links(monkeypatch):
     whole, parts = list(range(len(prints))), {int(p): int(p) for p in prints}
     for _ in whole:
         whole = [min(whole[j] for j in np.flatnonzero(np.bitwise_count(prints ^ p) <= 2)) for p in prints]
-    links = simhash.spanning_links(prints, 2, simhash.covering_masks(2))
+    links = simhash.spanning_links(prints, 2)
     for _ in prints:
         for a, b in links:
             for x, y in zip(a.tolist(), b.tolist(), strict=True):
@@ -103,6 +103,19 @@ def test_large_buckets_keep_all_links(monkeypatch):
     assert [parts[int(p)] for p in prints] == [int(prints[w]) for w in whole]
 
 
+def test_large_buckets_keep_pairs_that_only_their_own_mask_joins(monkeypatch):
+    monkeypatch.setattr(simhash, "SMALL_BUCKET", 64)
+    masks, random_bits = simhash.covering_masks(4), np.random.default_rng(3)
+    for mask in masks[:8]:
+        free = [bit for bit in range(64) if not int(mask) >> bit & 1]
+        changes = [np.uint64(sum(1 << int(bit) for bit in random_bits.choice(free, 4, replace=False))) for _ in range(50)]
+        change = next(change for change in changes if (masks & change == 0).sum() == 1)
+        prints = np.unique(random_bits.integers(0, 1 << 63, 300, dtype=np.uint64) & ~mask)
+        pair = {int(prints[0]), int(prints[0] ^ change)}
+        links = simhash.spanning_links(np.append(prints, prints[0] ^ change), 4)
+        assert pair in [{x, y} for a, b in links for x, y in zip(a.tolist(), b.tolist(), strict=True)]
+
+
 def test_components_of_a_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
