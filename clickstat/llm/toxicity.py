@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstat.llm.texts import LETTERS, SpanHasher, text_blocks, word_spans
+from clickstat.llm.texts import LETTERS, SpanHasher, mixed, per_text, text_blocks, word_spans
 
 FEATURE_BITS = 18
 
@@ -49,14 +49,31 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums[ends] - sums[ends - sizes]
 
 
-def fit(words: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 200, rate: float = 0.05, decay: float = 1e-4, min_share: float = 0.005) -> ToxicityModel:
+def telling_words(words: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, min_texts: int, min_errors: float) -> np.ndarray:
+    """Marks the words in ``min_texts`` different texts or more whose share of toxic texts is not due to chance.
+
+    That share must lie ``min_errors`` standard errors from the share of all texts. The limits
+    do not grow with the sample: a word of a rare language, or one that only toxic texts hold,
+    is in a small share of all texts and still tells much.
+    """
+    firsts = np.concatenate([[0], np.cumsum(sizes)])
+    codes = per_text(mixed(words.astype(np.uint64)).view(np.int64), firsts)
+    different = np.zeros(len(sizes), bool)
+    different[np.unique(codes, return_index=True)[1]] = True
+    among = lambda texts: np.bincount(words[np.repeat(texts, sizes)], minlength=1 << FEATURE_BITS)
+    texts, share = among(different), (different & toxic).sum() / different.sum()
+    errors = (among(different & toxic) - share * texts) / np.sqrt(np.maximum(texts * share * (1 - share), 1e-9))
+    return (texts >= min_texts) & (np.abs(errors) >= min_errors)
+
+
+def fit(words: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 200, rate: float = 0.05, decay: float = 1e-4, min_texts: int = 10, min_errors: float = 3.0) -> ToxicityModel:
     """Logistic weights for the non-negative risk. ``toxic`` marks confirmed texts, all others are unlabelled.
 
-    Words in less than ``min_share`` of the texts are left out, as they would only be memorised.
+    Only ``telling_words`` get a weight; the others would just be memorised.
     """
-    common = np.bincount(words, minlength=1 << FEATURE_BITS) >= max(3, min_share * len(sizes))
-    owner = np.repeat(np.arange(len(sizes)), sizes)[common[words]]
-    words = words[common[words]]
+    telling = telling_words(words, sizes, toxic, min_texts, min_errors)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[telling[words]]
+    words = words[telling[words]]
     sizes = np.bincount(owner, minlength=len(sizes))
     parameters = np.zeros((1 << FEATURE_BITS) + 1)
     parameters[-1] = np.log(prior / (1 - prior))

@@ -211,6 +211,18 @@ def test_toxicity_holds_on_unseen_texts(spark):
     assert model.scores(*toxicity.word_features(pa.array([None, ""], pa.string()))).max() < 0.3
 
 
+def test_toxic_words_of_a_rare_language_count(spark):
+    # Made-up texts; invented words stand for abuse, one of them in a language that few texts are in.
+    rare = lambda i: i % 400 < 4
+    rows = [(i, words(i, 30, "stuvwxyz" if rare(i) else "abcdefgh") + (" qqbad" if rare(i) else " zzbad") * (i % 4 == 0), int(i % 4 == 0)) for i in range(8000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    seen = table.where("doc_id < 6000")
+    model = toxicity.learn(seen.select("doc_id", "text"), "text", "doc_id", seen.select("doc_id", "toxic"), "toxic")
+    found = [r for r in table.where("doc_id >= 6000").select("doc_id", "toxic", toxicity.score(spark, model, F.col("text")).alias("score")).collect() if r.toxic]
+    for of_rare in (False, True):
+        assert np.mean([r.score >= 0.3 for r in found if rare(r.doc_id) == of_rare]) > 0.9
+
+
 @pytest.mark.parametrize("shards", [1, 8])
 def test_shards_differ_by_one_row_and_have_no_gaps(spark, shards):
     placed = ring_sharding.place(spark.range(1003).withColumnRenamed("id", "doc_id"), "doc_id", shards).collect()
