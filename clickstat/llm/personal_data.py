@@ -1,8 +1,8 @@
 """Personal data in texts: patterns, and terms that give away whom a pattern protects.
 
 E-mail addresses, network addresses, card and phone numbers are found by their form.
-Removing them is not enough if a word beside them occurs almost only there: who reads the
-word knows the entity. How much a term tells is the pointwise mutual information of term
+Removing them is not enough if a word of the text occurs almost only with them: who reads the
+word knows the entity, wherever in the text it stands. How much a term tells is the pointwise mutual information of term
 and entity over the corpus, as a share of the entity's own information. Terms above a limit
 are marked as spans too, so that ``redact`` can take them out with the rest.
 """
@@ -81,8 +81,30 @@ def _word_codes(words: list[str]) -> np.ndarray:
     return np.concatenate(codes).view(np.int64)
 
 
+def terms_outside(text: Column, spans: Column) -> Column:
+    """All words of the text but those inside a span: an array of ``term``, ``start`` and ``end``."""
+
+    @F.arrow_udf("array<struct<term: long, start: int, end: int>>")
+    def terms(texts: pa.Array, found: pa.Array) -> pa.Array:
+        sizes, places, words = [0], [], []
+        for value, inside in zip(texts.to_pylist(), found.to_pylist(), strict=True):
+            at, reached = 0, 0
+            for match in _TERM.finditer(value):
+                while at < len(inside) and inside[at]["start"] <= match.start():
+                    reached, at = max(reached, inside[at]["end"]), at + 1
+                if match.end() > reached:
+                    places.append(match.span())
+                    words.append(match[0])
+            sizes.append(len(places))
+        starts, ends = np.array(places, np.int32).reshape(-1, 2).T
+        values = pa.StructArray.from_arrays([pa.array(_word_codes(words)), pa.array(starts), pa.array(ends)], ["term", "start", "end"])
+        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), values)
+
+    return terms(text, spans)
+
+
 _SPAN = "struct<start: int, kind: int, end: int>"
-_FOUND = f"struct<spans: array<{_SPAN}>, near: array<struct<entity: string, term: long, context: long, start: int, end: int>>>"
+_FOUND = f"struct<spans: array<{_SPAN}>, near: array<struct<entity: string, term: long, context: long>>>"
 
 
 def find_patterns(text: Column) -> Column:
@@ -97,8 +119,8 @@ def find_patterns(text: Column) -> Column:
             for start, kind, end in spans:
                 beside = _near_terms(text, start, end)
                 context = " ".join(text[a:b] for a, b in beside)
-                for a, b in beside:
-                    near.append({"entity": f"{KINDS[kind]}:{text[start:end].lower()}", "start": a, "end": b})
+                for a, b in beside or [(start, start)]:  # an entity that stands alone has an empty word beside it
+                    near.append({"entity": f"{KINDS[kind]}:{text[start:end].lower()}"})
                     words.append(text[a:b])
                     contexts.append(context)
             rows.append({"spans": [{"start": s, "kind": k, "end": e} for s, k, e in spans], "near": near})
@@ -110,7 +132,7 @@ def find_patterns(text: Column) -> Column:
 
     found_type = pa.struct([
         ("spans", pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))),
-        ("near", pa.list_(pa.struct([("entity", pa.string()), ("term", pa.int64()), ("context", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))),
+        ("near", pa.list_(pa.struct([("entity", pa.string()), ("term", pa.int64()), ("context", pa.int64())]))),
     ])
     return found(text)
 
@@ -146,23 +168,32 @@ def document_frequency(docs: DataFrame, text: str, terms: DataFrame) -> DataFram
 def find_personal_data(docs: DataFrame, text: str, key: str, disclosed: float = 0.6, min_contexts: int = 3) -> DataFrame:
     """For each row of ``docs``: ``key`` and ``spans``, an ordered array of ``start``, ``kind`` (place in ``KINDS``) and ``end``.
 
-    A term beside an entity is marked if it tells at least the share ``disclosed`` of the
-    entity's information, and stood beside it in ``min_contexts`` different wordings, so that
-    copies of one text prove nothing. A null text has no spans. Rows that repeat a key share
-    the marked terms of that key. Other columns are not read.
+    A term is marked, at each of its places in a document with the entity, if it tells at least
+    the share ``disclosed`` of the entity's information, and was found with it in
+    ``min_contexts`` different wordings, so that copies of one text prove nothing. A wording is
+    that around the entity; terms far from it count one for each document. A null text has no
+    spans. Other columns are not read.
     """
     shared_root(docs.sparkSession)
-    found = docs.select(F.col(key).alias("key"), find_patterns(F.col(text)).alias("found")).select("key", "found.*").checkpoint()
-    near = found.select("key", F.explode("near").alias("near")).select("key", "near.*")
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")).where(F.col("contexts") >= min_contexts).checkpoint()
-    entities = near.groupBy("entity").agg(F.count_distinct("key").alias("entity_docs"))
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), find_patterns(F.col(text)).alias("found"))
+    found = found.select(F.monotonically_increasing_id().alias("row"), "key", F.when(F.size("found.spans") > 0, F.col("text")).alias("text"), "found.*").checkpoint()
+    near = found.select("row", "key", F.explode("near").alias("near")).select("row", "key", "near.*")
+    entities = near.groupBy("entity").agg(F.count_distinct("key").alias("entity_docs"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= min_contexts).drop("contexts").checkpoint()
+    # Entities in fewer wordings have no term to mark, so only documents with the others are read whole.
+    held = near.groupBy("row", "entity").agg(F.min("context").alias("context")).join(entities, "entity").groupBy("row").agg(F.collect_list(F.struct("entity", "context")).alias("held"))
+    whole = found.join(held, "row").select("row", "key", "held", terms_outside(F.col("text"), F.col("spans")).alias("terms")).checkpoint()
+    far = whole.select("key", "held", F.explode(F.array_distinct("terms.term")).alias("term")).select("key", "term", F.explode("held").alias("held")).select("held.entity", "term", "held.context", "key")
+    together = far.unionByName(near.join(entities, "entity").select("entity", "term", "context", "key"))
+    pairs = together.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("key").alias("both")).where(F.col("contexts") >= min_contexts).checkpoint()
     total = found.count()
     told = pairs.join(entities, "entity").join(document_frequency(docs, text, pairs), "term")
     information = F.log(total / F.col("entity_docs"))
     told = told.where(F.log(F.col("both") * total / (F.col("entity_docs") * F.col("docs"))) >= disclosed * information).select("entity", "term")
-    terms = near.join(told, ["entity", "term"]).groupBy("key").agg(F.collect_set(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
+    telling = whole.select("row", F.explode("held.entity").alias("entity")).join(told, "entity").select("row", "term").distinct()
+    places = whole.select("row", F.explode("terms").alias("at")).select("row", "at.*").join(telling, ["row", "term"])
+    terms = places.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
     spans = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>"))))
-    return found.select("key", "spans").join(terms, "key", "left").select(F.col("key").alias(key), spans.alias("spans"))
+    return found.select("row", "key", "spans").join(terms, "row", "left").select(F.col("key").alias(key), spans.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -253,6 +253,16 @@ def test_personal_data_and_the_terms_that_tell(spark, docs, empty):
     assert personal_data.find_personal_data(empty, "text", "doc_id").count() == 0
 
 
+def test_telling_terms_are_marked_in_the_whole_document(spark):
+    # The name and the address are made up for the test.
+    rows = [(i, f"Zorblatt {words(i, 40)}\n{words(i + 20, 9)} who@mail.example.com {words(i + 50, 40)}\nzorblatt") for i in range(6)]
+    rows += [(10 + i, words(i + 200, 30)) for i in range(60)]
+    texts = dict(rows)
+    for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "text", "doc_id").collect():
+        marked = [texts[row.doc_id][s.start : s.end] for s in row.spans]
+        assert [m for m in marked if m.lower() == "zorblatt" or "@" in m] == (["Zorblatt", "who@mail.example.com", "zorblatt"] if row.doc_id < 6 else [])
+
+
 def test_repeated_passages_match_a_plain_search(docs, empty):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):
