@@ -55,7 +55,8 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
     """Start, kind and end of all matches in order. The end is exclusive; places count characters."""
     found = [(start, 0, end) for start, end in emails(text)]
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match[0].split(".")):
+        parts = [part.lstrip("0") for part in match[0].split(".")]  # a part may have more digits than int() takes
+        if all(len(part) < 4 and int(part or 0) <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = match[0].replace(" ", "").replace("-", "")

@@ -91,7 +91,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = F.array(*map(F.lit, personal_data.KINDS))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     by_pattern = F.filter("spans", lambda s: s["kind"] < personal_data.KINDS.index("term"))
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])]
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = [F.size(of_kind(i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
