@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstat.llm import byte_bpe, decontamination, language_id, line_dedup, personal_data, quality, repeated_passages, ring_sharding, simhash, toxicity
+from clickstat.llm import byte_bpe, decontamination, language_id, line_dedup, periodic_runs, personal_data, quality, repeated_passages, ring_sharding, simhash, toxicity
 from clickstat.sources.tables import table_path
 
 
@@ -101,3 +101,16 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeated_passages.remove_repeats(read_documents(spark, tables_dir), "text", "doc_id")
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return found.select("doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """For each of ``docs`` (``doc_id``, ``text``): its self-repeating stretches, the strongest of them, and the text without the repetitions."""
+    found = docs.select("doc_id", periodic_runs.find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Runs are in order, so of equally strong ones the first stays.
+    stronger = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.aggregate(F.slice("runs", 2, F.greatest(F.size("runs") - 1, F.lit(0))), F.get("runs", F.lit(0)), lambda best, run: F.when(stronger(best, run), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256"
+    )

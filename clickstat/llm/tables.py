@@ -1,0 +1,18 @@
+"""Intermediate results kept as tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from clickstat.session import fresh_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back.
+
+    The work is not repeated by later uses or after a lost executor, and Spark knows the
+    table's true size when it chooses how to join it.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
