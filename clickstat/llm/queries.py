@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstat.llm import byte_bpe, decontamination, language_id, line_dedup, periodic_runs, personal_data, quality, repeated_passages, ring_sharding, simhash, toxicity
+from clickstat.llm import byte_bpe, decontamination, language_id, line_dedup, page_text, periodic_runs, personal_data, quality, repeated_passages, ring_sharding, simhash, toxicity
 from clickstat.sources.tables import table_path
 
 
@@ -114,3 +114,9 @@ def periodic_runs_of(docs: DataFrame) -> DataFrame:
     return found.select(
         "doc_id", "n_runs", "best.start", "best.length", "best.period", F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"), "runs_sha256", "collapsed_sha256"
     )
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without what its site repeats on other pages."""
+    pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    return page_text.with_main_text(pages, "url", "html", "text").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
