@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstat.llm import byte_bpe, decontamination, language_id, line_dedup, page_text, periodic_runs, personal_data, quality, repeated_passages, ring_sharding, simhash, toxicity
+from clickstat.llm import byte_bpe, decontamination, language_id, line_dedup, page_text, periodic_runs, personal_data, quality, repeated_passages, ring_sharding, simhash, token_alignment, toxicity
 from clickstat.sources.tables import table_path
 
 
@@ -120,3 +120,16 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, without what its site repeats on other pages."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
     return page_text.with_main_text(pages, "url", "html", "text").select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document.
+
+    Both vocabularies lie in ``tokenizer_dir``, by default the folder named by TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model")
+    found = token_alignment.align(read_documents(spark, tables_dir), "text", "doc_id", *files)
+    groups = F.when(F.col("n_groups") > 0, F.sha2("token_groups", 256)).otherwise(F.lit("")).alias("groups_sha256")
+    counted = token_alignment.with_link_counts(found.select("doc_id", "n_a", "n_b", "n_groups", "links", groups))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
