@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, chain
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 from clickstat.llm.tables import stored
 
 BLANK_MARK = "▁"
-SLICE_CHARS = 1 << 21
-WORDS_KEPT = 1 << 19
+SLICE_CHARS = 1 << 19
+WORDS_KEPT = 1 << 18
 # A blank that needs a closer look: the first or last character, or one behind other white space.
 _ODD_BLANK = re.compile(rf"\A | \Z|[\s{BLANK_MARK}] ")
 _WORD_START = re.compile(rf"(?<=[^\s{BLANK_MARK}]) (?!\Z)")
@@ -87,14 +89,14 @@ def _words(text: str) -> list[str]:
     return _WORD_START.split(text) if _ODD_BLANK.search(text) else text.split(" ")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, slots=True)
 class Word:
-    """A word's tokens: how many of each kind, the groups in writing, and the linked ids."""
+    """A word's tokens: how many of each kind, the groups in writing, and each link as ``a << 32 | b``."""
 
     n_a: int
     n_b: int
     groups: str
-    links: tuple[tuple[int, int], ...]
+    links: tuple[int, ...]
 
 
 class Aligner:
@@ -127,7 +129,7 @@ class Aligner:
             for a_to, b_to in ends:
                 groups.append(f"{','.join(map(str, a[i:a_to]))}|{','.join(map(str, b[j:b_to]))}")
                 i, j = a_to, b_to
-            self.words[word] = Word(len(a), len(b), ";".join(groups), tuple((a[i - 1], b[j - 1]) for i, j in ends))
+            self.words[word] = Word(len(a), len(b), ";".join(groups), tuple([a[i - 1] << 32 | b[j - 1] for i, j in ends]))
 
     def align(self, texts: list[str]) -> Iterator[list[Word]]:
         """The words of each text; none for an empty text or one that a tokenizer changes."""
@@ -160,16 +162,21 @@ def align(docs: DataFrame, text: str, key: str, byte_level_file: str, piece_file
         aligner = Aligner(*shared.value)
         for batch in batches:
             for first, texts in _slices(batch["text"]):
-                columns: dict[str, list] = {name: [] for name in ("n_a", "n_b", "n_groups", "token_groups", "links")}
+                columns: dict[str, list] = {name: [] for name in ("n_a", "n_b", "n_groups", "token_groups")}
+                pairs, counts, ends = array("q"), array("q"), array("i", [0])
                 for words in aligner.align(texts):
-                    links = Counter(chain.from_iterable(word.links for word in words))
-                    columns["n_a"].append(sum(word.n_a for word in words))
-                    columns["n_b"].append(sum(word.n_b for word in words))
+                    links = Counter(chain.from_iterable([word.links for word in words]))
+                    columns["n_a"].append(sum([word.n_a for word in words]))
+                    columns["n_b"].append(sum([word.n_b for word in words]))
                     columns["n_groups"].append(links.total())
                     columns["token_groups"].append(";".join([word.groups for word in words]))
-                    columns["links"].append([{"a": a, "b": b, "n": n} for (a, b), n in links.items()])
-                columns["links"] = pa.array(columns["links"], pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int64())])))
-                yield pa.RecordBatch.from_pydict({"text_id": batch["text_id"][first : first + len(texts)]} | columns)
+                    pairs.extend(links.keys())
+                    counts.extend(links.values())
+                    ends.append(len(pairs))
+                packed = np.array(pairs)
+                linked = [(packed >> 32).astype(np.int32), packed.astype(np.int32), np.array(counts)]
+                links = pa.ListArray.from_arrays(np.array(ends), pa.StructArray.from_arrays([pa.array(ids) for ids in linked], ["a", "b", "n"]))
+                yield pa.RecordBatch.from_pydict({"text_id": batch["text_id"][first : first + len(texts)]} | columns | {"links": links})
 
     return docs.select(F.col(key).alias("text_id"), F.col(text).alias("text")).mapInArrow(aligned, schema).withColumnRenamed("text_id", key)
 
