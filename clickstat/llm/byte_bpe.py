@@ -26,12 +26,36 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Contractions, words, numbers and signs with the blank before them, then white space.
-# \s is spelled out, as regular expression libraries differ on control characters.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""".replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
+# Letters and numbers that Unicode got after version 16. Vocabularies split as if these were signs.
+NEW_CHARACTERS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD-A7F1 AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EEE 11B0A 11DB0-11DF1 "
+    "1246F-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF "
+    "1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+_NEW = "[" + " ".join("-".join(f"\\U{end:0>8}" for end in part.split("-")) for part in NEW_CHARACTERS.split()).replace(" ", "") + "]"
+
+
+def split_pattern(letter: str = r"\p{L}", number: str = r"\p{N}", sign: str = r"[^\p{White_Space}\p{L}\p{N}]") -> str:
+    """Contractions, words, numbers and signs with the blank before them, then white space.
+
+    White space is spelled out, as regular expression libraries differ on control characters.
+    """
+    return rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?{sign}+|\p{{White_Space}}+(?!\P{{White_Space}})|\p{{White_Space}}+"
+
+
+_HAS_NEW = regex.compile(_NEW)
+_SPLIT = regex.compile(split_pattern())
+_SPLIT_NEW = regex.compile(split_pattern(rf"(?:(?!{_NEW})\p{{L}})", rf"(?:(?!{_NEW})\p{{N}})", rf"(?:{_NEW}(?<=[\p{{L}}\p{{N}}])|[^\p{{White_Space}}\p{{L}}\p{{N}}])"))
+
+
+def splitter(text: str) -> regex.Pattern:
+    """The pattern whose matches are encoded one by one; texts with new characters need a slower one."""
+    return _SPLIT if text.isascii() or not _HAS_NEW.search(text) else _SPLIT_NEW
+
 
 STATE_BITS = 18
 STATES_KEPT = 1 << 17
+PAIRS_KEPT = 1 << 18
 STEP_BYTES = 1 << 15
 SHORT_PIECE = 64
 FEW_TOKENS = 16
@@ -67,15 +91,14 @@ class Transducer:
         self.whole = pa.array(list(tokens), pa.binary())
         self.whole_ranks = np.array(list(tokens.values()))
         self.edges: dict[int, tuple[list[int] | None, list[int] | None]] = {}
-        self.fits: dict[tuple[int | None, int], bool] = {}
+        self.fits: dict[int, bool | tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
         """Only the start: nothing read, no token before."""
         self.states = [((0, None, ()),)]
         self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        # The same steps for numpy, 0 where unknown: the place of the output in ``pool``, its length and the next state.
+        # All steps, 0 where unknown: the place of the output in ``pool``, its length and the next state.
         # Keys begin with the byte, so that bytes which never occur take no memory.
         self.table = np.zeros(256 << STATE_BITS, np.int64)
         self.pool = array("I", range(self.never))
@@ -112,9 +135,7 @@ class Transducer:
             step = self.table[keys]
             if not step.all():
                 for key in np.unique(keys[step == 0]).tolist():
-                    goal, out = self.steps.get(key) or self._step(key)
-                    self.table[key] = (len(self.pool) << 8 | len(out)) << 24 | goal
-                    self.pool.extend(out)
+                    self._step(key)
                 step = self.table[keys]
             state[:going] = step & 0xFFFFFF
             length = step >> 24 & 0xFF
@@ -145,8 +166,9 @@ class Transducer:
                 self._forget()
                 state = self._number(ways)
             key = byte << STATE_BITS | state
-            state, ids = self.steps.get(key) or self._step(key)
-            out += ids
+            step = int(self.table[key]) or self._step(key)
+            out += self.pool[step >> 32 : (step >> 32) + (step >> 24 & 0xFF)]
+            state = step & 0xFFFFFF
         return out
 
     def _number(self, ways: tuple) -> int:
@@ -155,12 +177,16 @@ class Transducer:
             self.states.append(ways)
         return number
 
-    def _step(self, key: int) -> tuple[int, tuple[int, ...]]:
-        """The next state and the output for a state and a byte. At the end, the one way that ends in a token wins."""
+    def _keep(self, key: int, goal: int, out: tuple[int, ...]) -> int:
+        self.table[key] = step = (len(self.pool) << 8 | len(out)) << 24 | goal
+        self.pool.extend(out)
+        return step
+
+    def _step(self, key: int) -> int:
+        """Finds the next state and the output for a state and a byte. At the end, the one way that ends in a token wins."""
         byte, state = key >> STATE_BITS, key & (1 << STATE_BITS) - 1
         if byte == END:
-            self.steps[key] = step = (1, next(tail for node, _, tail in self.states[state] if node == 0))
-            return step
+            return self._keep(key, 1, next(tail for node, _, tail in self.states[state] if node == 0))
         ways = []
         for node, last, tail in self.states[state]:
             node = self.children[node].get(byte)
@@ -179,8 +205,7 @@ class Transducer:
         while agreed < len(low) and low[agreed] == high[agreed]:
             agreed += 1
         after = tuple([(node, last, tail[agreed:]) for node, last, tail in ways] if agreed else ways)
-        self.steps[key] = step = (self._number(after), low[:agreed])
-        return step
+        return self._keep(key, self._number(after), low[:agreed])
 
     def _still_open(self, last: int | tuple[int, ...] | None, node: int) -> int | tuple[int, ...] | None:
         """The tokens that may yet come of ``node`` after ``last`` if they are few, else ``last`` itself.
@@ -192,10 +217,15 @@ class Transducer:
             return last
         if type(last) is tuple:
             return tuple([t for t in last if t in below])
-        pair = (last, ~node)
-        if pair not in self.fits:
-            self.fits[pair] = tuple([t for t in below if self._may_follow(last, t)])
-        return self.fits[pair]
+        pair = ~self._pair(last, node)
+        left = self.fits.get(pair)
+        if left is None:
+            left = self.fits[pair] = tuple([t for t in below if self._may_follow(last, t)])
+        return left
+
+    def _pair(self, last: int | None, other: int) -> int:
+        """One number for a token, or none, and what comes after it; it takes less memory than a pair."""
+        return (self.never if last is None else last) << 32 | other
 
     def _may_follow(self, last: int | None, token: int) -> bool:
         """Whether merging leaves the border between two tokens alone.
@@ -204,10 +234,10 @@ class Transducer:
         border change; a merge across it happens if its rank comes before the next change on
         either side. Of equal merges the left one is first.
         """
-        pair = (last, token)
+        pair = self._pair(last, token)
         fits = self.fits.get(pair)
         if fits is None:
-            if len(self.fits) > 10 * STATES_KEPT:
+            if len(self.fits) > PAIRS_KEPT:
                 self.fits.clear()
             fits = self.fits[pair] = self._border_holds(last, token)
         return fits
@@ -252,28 +282,28 @@ class Transducer:
 class Codec:
     """A vocabulary with what has been learned about it so far; travels as the vocabulary alone."""
 
-    def __init__(self, tokens: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self.tokens, self.pattern = tokens, pattern
+    def __init__(self, tokens: dict[bytes, int]) -> None:
+        self.tokens = tokens
         self.transducer: Transducer | None = None
         self.vocabulary: pa.Array | None = None
 
     def __reduce__(self):
-        return Codec, (self.tokens, self.pattern)
+        return Codec, (self.tokens,)
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """The packed ids of each text."""
         if self.transducer is None:
-            self.transducer, self.split = Transducer(self.tokens), regex.compile(self.pattern)
+            self.transducer = Transducer(self.tokens)
         pieces: list[str] = []
         ends = [0]
         for text in texts:
             if len(text) >= LONG_TEXT:
                 yield from self._packed(pieces, ends)
                 pieces, ends = [], [0]
-                parts = batched((match[0] for match in self.split.finditer(text)), GROUP_PIECES)
+                parts = batched((match[0] for match in splitter(text).finditer(text)), GROUP_PIECES)
                 yield b"".join(ids for part in parts for ids in self._packed(part, [0, len(part)]))
                 continue
-            pieces += self.split.findall(text)
+            pieces += splitter(text).findall(text)
             ends.append(len(pieces))
             if len(pieces) >= GROUP_PIECES:
                 yield from self._packed(pieces, ends)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -114,7 +115,8 @@ def learn(docs: DataFrame, text: str, language: str, key: str, docs_per_language
 def scores(filters: LanguageFilters, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text: the best language's index (-1: none), its corrected share of the n-grams, and whether it has a letter."""
     size, chance = len(filters.languages), filters.chance()
-    best, share, letters = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts), bool)
+    best, share = np.full(len(texts), -1), np.zeros(len(texts))
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
     masks = np.arange(256)[:, None] >> np.arange(8) & 1
     for block in text_blocks(texts):
         grams, places = _grams(block.data)
@@ -123,7 +125,6 @@ def scores(filters: LanguageFilters, texts: pa.Array) -> tuple[np.ndarray, np.nd
         hits = np.hstack([np.bincount(owner * 256 + found[:, i], minlength=256 * len(block)).reshape(-1, 256) @ masks for i in range(found.shape[1])])[:, :size]
         total = np.bincount(owner, minlength=len(block))[:, None]
         rows = slice(block.first, block.first + len(block))
-        letters[rows] = np.add.reduceat(LETTERS[block.data] != 0x20, block.bounds[:-1], dtype=np.int64) > 0
         if size:
             true = np.clip((hits - total * chance) / np.maximum(total * (1 - chance), 1e-9), 0, 1)
             best[rows], share[rows] = true.argmax(axis=1), true.max(axis=1)

@@ -138,6 +138,27 @@ def find_patterns(text: Column) -> Column:
     return found(text)
 
 
+class Sums:
+    """Counts codes over all blocks of a task, so that each code is put out once; its size follows the distinct codes."""
+
+    def __init__(self) -> None:
+        self.codes, self.counts, self.waiting, self.size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
+
+    def add(self, codes: np.ndarray) -> None:
+        self.waiting.append(codes)
+        self.size += len(codes)
+        if self.size > len(self.codes) + (1 << 16):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        codes = np.concatenate([self.codes, *self.waiting])
+        counts = np.concatenate([self.counts, np.ones(self.size, np.int64)])
+        self.codes, places = np.unique(codes, return_inverse=True)
+        self.counts = np.bincount(places, counts, len(self.codes)).astype(np.int64)
+        self.waiting, self.size = [], 0
+        return self.codes, self.counts
+
+
 def document_frequency(docs: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """In how many documents each of ``terms`` occurs: ``term``, ``docs``.
 
@@ -151,6 +172,7 @@ def document_frequency(docs: DataFrame, text: str, terms: DataFrame) -> DataFram
 
     def count(batches):
         wanted, hashed = np.unpackbits(shared.value).astype(bool), SpanHasher()
+        sums = Sums()
         for batch in batches:
             for block in text_blocks(batch[0]):
                 starts, ends, firsts = word_spans(block, LETTERS == 0x20)
@@ -158,16 +180,19 @@ def document_frequency(docs: DataFrame, text: str, terms: DataFrame) -> DataFram
                 places = np.flatnonzero(wanted[codes % MARKS])
                 owner = np.searchsorted(firsts, places, "right") - 1
                 pairs = np.unique(np.column_stack([codes[places], owner]), axis=0)
-                found, n = np.unique(pairs[:, 0], return_counts=True)
-                if len(found):
-                    yield pa.RecordBatch.from_pydict({"term": found, "docs": n.astype(np.int64)})
+                sums.add(pairs[:, 0])
+        found, n = sums.total()
+        yield pa.RecordBatch.from_pydict({"term": found, "docs": n})
 
     counts = docs.select(text).mapInArrow(count, "term long, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
     return counts.join(terms.select("term").distinct(), "term")
 
 
 def find_personal_data(docs: DataFrame, text: str, key: str, disclosed: float = 0.6, min_contexts: int = 3) -> DataFrame:
-    """For each row of ``docs``: ``key`` and ``spans``, an ordered array of ``start``, ``kind`` (place in ``KINDS``) and ``end``.
+    """For each row of ``docs``: ``key``, ``spans`` and the ``redacted`` text.
+
+    ``spans`` is an ordered array of ``start``, ``kind`` (place in ``KINDS``) and ``end``.
+    ``redacted`` has them all replaced by their kinds, and is null where there is nothing to replace.
 
     A term is marked, at each of its places in a document with the entity, if it tells at least
     the share ``disclosed`` of the entity's information, and was found with it in
@@ -194,7 +219,8 @@ def find_personal_data(docs: DataFrame, text: str, key: str, disclosed: float =
     places = whole.select("row", F.explode("terms").alias("at")).select("row", "at.*").join(telling, ["row", "term"])
     terms = places.groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end")).alias("terms"))
     spans = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(f"array<{_SPAN}>"))))
-    return found.select("row", "key", "spans").join(terms, "row", "left").select(F.col("key").alias(key), spans.alias("spans"))
+    joined = found.select("row", "key", "text", "spans").join(terms, "row", "left").select(F.col("key").alias(key), "text", spans.alias("spans"))
+    return joined.select(F.col(key), "spans", F.when(F.col("text").isNotNull(), redact(F.col("text"), F.col("spans"))).alias("redacted"))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -86,14 +86,14 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind and the places of all spans."""
+    """Personal data in every document: counts by kind, the places of all spans, and a digest of the text without them."""
     found = personal_data.find_personal_data(read_documents(spark, tables_dir), "text", "doc_id")
     names = F.array(*map(F.lit, personal_data.KINDS))
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     by_pattern = F.filter("spans", lambda s: s["kind"] < personal_data.KINDS.index("term"))
     of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     counts = [F.size(of_kind(i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS[:4])]
-    return found.select("doc_id", *counts, F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(written(by_pattern), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"), F.sha2("redacted", 256).alias("redacted_sha256"))
 
 
 def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,10 +96,11 @@ def learn(docs: DataFrame, text: str, key: str, labels: DataFrame, toxic: str, s
     """Trains on about ``sample_toxic`` confirmed and ``sample_open`` unlabelled texts, picked by a hash of ``key``.
 
     Of the labels, only the toxic ones mark single texts; all together give the share of
-    toxic texts. Without a toxic text every score is 0.
+    toxic texts. A text without a key teaches nothing. Without a toxic text every score is 0.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(toxic).alias("toxic")).where("toxic is not null").dropDuplicates(["key"])
-    marked = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(marks, "key", "left")
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    marked = texts.select("key").join(marks, "key", "left")  # ids and labels alone choose the sample
     n = marked.agg(F.count("*").alias("all"), F.count("toxic").alias("marked"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     if not n["toxic"]:
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -30.0)
@@ -107,7 +108,8 @@ def learn(docs: DataFrame, text: str, key: str, labels: DataFrame, toxic: str, s
     draw = F.pmod(F.xxhash64("key", F.lit("toxicity sample")), F.lit(1 << 30)) / (1 << 30)
     confirmed = F.coalesce(F.col("toxic") == 1, F.lit(False))
     share = F.when(confirmed, sample_toxic / n["toxic"]).otherwise(0.0)
-    picked = marked.select("text", (draw < share).alias("as_toxic"), (1 - draw < sample_open / n["all"]).alias("as_open")).where("as_toxic or as_open")
+    picked = marked.select("key", (draw < share).alias("as_toxic"), (1 - draw < sample_open / n["all"]).alias("as_open")).where("as_toxic or as_open").distinct()
+    sample = texts.join(F.broadcast(picked), "key")  # about sample_toxic + sample_open ids
 
     def features(batches):
         for batch in batches:
@@ -115,7 +117,7 @@ def learn(docs: DataFrame, text: str, key: str, labels: DataFrame, toxic: str, s
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), pa.array(words))
             yield pa.RecordBatch.from_arrays([lists, batch["as_toxic"], batch["as_open"]], names=["words", "as_toxic", "as_open"])
 
-    found = picked.mapInArrow(features, "words array<int>, as_toxic boolean, as_open boolean").toArrow().combine_chunks()
+    found = sample.select("text", "as_toxic", "as_open").mapInArrow(features, "words array<int>, as_toxic boolean, as_open boolean").toArrow().combine_chunks()
     lists, as_toxic, as_open = (found[c].combine_chunks() for c in found.column_names)
     rows = np.concatenate([np.flatnonzero(as_toxic), np.flatnonzero(as_open)])
     lists = lists.take(pa.array(rows))

@@ -44,12 +44,12 @@ def empty(spark):
 def test_language_filters_tell_languages_apart(spark):
     vocabularies = words(0, 60, "abcdefst").split(), words(0, 60, "mnopqrst").split()
     rows = [(i, " ".join(random.Random(i).choices(vocabularies[i % 2], k=40)), ("two", "one")[i % 2]) for i in range(200)]
-    rows += [(900, None, "one"), (901, "123 !", None), (902, "abc", None)]
+    rows += [(900, None, "one"), (901, "123 !", None), (902, "abc", None), (903, "— … “” 😀 123 ٣", None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     filters = language_id.learn(table.where("doc_id < 150"), "text", "lang", "doc_id")
     found = {r.doc_id: r for r in table.select("*", language_id.predict(spark, filters, F.col("text")).alias("found")).collect()}
     assert all(r.found.language == r.lang and r.found.score > 0.5 for i, r in found.items() if 150 <= i < 200)
-    assert [found[i].found.language for i in (900, 901)] == ["und", "und"]
+    assert [found[i].found.language for i in (900, 901, 903)] == ["und", "und", "und"]
     nothing = language_id.learn(table.where("false"), "text", "lang", "doc_id")
     assert {r[0] for r in table.select(language_id.predict(spark, nothing, F.col("text"))["language"]).collect()} == {"und"}
 
@@ -163,7 +163,7 @@ def test_bpe_ids_do_not_depend_on_what_is_remembered(monkeypatch):
     for name, value in {"STATES_KEPT": 300, "STEP_BYTES": 512, "GROUP_PIECES": 50, "LONG_TEXT": 1000}.items():
         monkeypatch.setattr(byte_bpe, name, value)
     assert list(byte_bpe.Codec(ranks).encode(texts)) == expected
-    known = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    known = tiktoken.Encoding("test", pat_str=byte_bpe.split_pattern(), mergeable_ranks=ranks, special_tokens={})
     assert [np.frombuffer(ids, "<u4").tolist() for ids in expected] == known.encode_ordinary_batch(texts, num_threads=1)
 
 
