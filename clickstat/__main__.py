@@ -5,6 +5,7 @@ Commands:
   backfill TABLES_DIR STORE           recompute all results into a result store
   overwrite TABLES_DIR STORE FROM TO  recompute windows starting in [FROM, TO) (ISO UTC times)
   correct TABLES_DIR STORE            rewrite the windows that late rows change
+  compact STORE                       merge small result files; readers may go on
   scan ROOT [ROOT ...]                read result stores back; --preview for five rows
   markers STORE                       list campaign directories and their ready markers
   job STORE CHECKPOINT                run the continuous job on the topics of --servers, or on
@@ -105,6 +106,8 @@ def main(argv: list[str] | None = None) -> None:
     correct = sub.add_parser("correct")
     correct.add_argument("tables_dir")
     correct.add_argument("store")
+    compact = sub.add_parser("compact")
+    compact.add_argument("store")
     scan = sub.add_parser("scan")
     scan.add_argument("roots", nargs="+")
     scan.add_argument("--preview", action="store_true")
@@ -142,6 +145,8 @@ def main(argv: list[str] | None = None) -> None:
         df = storage.ctr_backfill_overwrite(spark, args.tables_dir, args.store, _utc(args.start), _utc(args.end))
     elif args.command == "correct":
         df = storage.ctr_late_correction(spark, args.tables_dir, args.store)
+    elif args.command == "compact":
+        df = storage.compact_results(spark, args.store)
     elif args.command == "scan":
         df = (storage.ctr_results_preview if args.preview else storage.ctr_results_scan)(spark, *args.roots)
     else:

@@ -19,10 +19,8 @@ class CtrSettings:
     window: str = "30 seconds"
     lateness_ms: int = 5_000
     trigger: str = "30 seconds"
-    # Result files roll at 128 MB; a file closes at each trigger, which meets the
-    # 15 minute age limit whenever the trigger is shorter.
+    # Result files roll at 128 MB, and each trigger closes its files, so none stays open for 15 minutes.
     max_file_bytes: int = 128 * 1024 * 1024
-    max_file_age: str = "15 minutes"
     # A campaign directory gets its ready marker this long after its first commit.
     marker_delay_ms: int = 60_000
 
