@@ -21,7 +21,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from clickstat.plans import attribution, audience, ctr, generation, latency, messages, publishing, quality, sql, storage
+from clickstat.plans import attribution, audience, ctr, exposure, generation, latency, messages, publishing, quality, sql, storage
 from clickstat.session import build_session
 from clickstat.sinks.topics import publish
 from clickstat.sources.tables import stream_table
@@ -48,6 +48,9 @@ TABLE_QUERIES = {
     "campaign_reach_approx": audience.campaign_reach_approx,
     "user_impression_frequency": audience.user_impression_frequency,
     "unknown_campaign_impressions": audience.unknown_campaign_impressions,
+    "click_rate_by_exposure": exposure.click_rate_by_exposure,
+    "campaign_audience_overlap": exposure.campaign_audience_overlap,
+    "click_probability_model": exposure.click_probability_model,
     "duplicate_event_report": quality.duplicate_event_report,
     "event_dedup": quality.event_dedup,
     "late_rows": quality.late_rows,
