@@ -10,8 +10,10 @@ Commands:
   markers STORE                       list campaign directories and their ready markers
   job STORE CHECKPOINT                run the continuous job on the topics of --servers, or on
                                       --folders of records; --once stops when all is read
-  publish {events,results} TABLES_DIR SERVERS
-                                      send events or click-through rows to their topics
+  publish {events,results} TABLES_DIR (SERVERS | --folder DIR)
+                                      send events or click-through rows to their topics, or to a
+                                      folder of records for each topic; events without a time
+                                      are set aside, since the job fails on them
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import SparkSession
 
 from clickstat.plans import attribution, audience, ctr, exposure, generation, latency, messages, publishing, quality, sql, storage
 from clickstat.session import build_session
-from clickstat.sinks.topics import publish
+from clickstat.sinks.topics import publish, publish_to_folders
 from clickstat.sources.tables import stream_table
 from clickstat.sources.topics import read_topic
 from clickstat.streaming.job import release_markers, start_ctr_job
@@ -126,7 +128,9 @@ def main(argv: list[str] | None = None) -> None:
     send = sub.add_parser("publish")
     send.add_argument("what", choices=("events", "results"))
     send.add_argument("tables_dir")
-    send.add_argument("servers")
+    target = send.add_mutually_exclusive_group(required=True)
+    target.add_argument("servers", nargs="?", help="Kafka bootstrap servers")
+    target.add_argument("--folder", help="write records to DIR/TOPIC instead")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master)
@@ -139,8 +143,14 @@ def main(argv: list[str] | None = None) -> None:
         _run_job(spark, args)
         return
     elif args.command == "publish":
-        messages_of = publishing.event_publish if args.what == "events" else publishing.ctr_results_publish
-        publish(messages_of(spark, args.tables_dir), args.servers)
+        if args.what == "events":
+            messages = publishing.event_publish(spark, args.tables_dir, timed_only=True)
+        else:
+            messages = publishing.ctr_results_publish(spark, args.tables_dir)
+        if args.folder:
+            publish_to_folders(messages, args.folder)
+        else:
+            publish(messages, args.servers)
         return
     elif args.command == "backfill":
         df = storage.ctr_batch_backfill(spark, args.tables_dir, args.store)

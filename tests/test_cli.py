@@ -53,3 +53,19 @@ def test_publish_sends_all_events_with_full_acknowledgement(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "save", lambda self: calls.append(self._df.columns))
     main(["publish", "events", tables_dir("sf0.001"), "broker:9092"])
     assert calls == ["kafka", {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}, ["key", "value", "topic"]]
+
+
+def test_publish_to_folders_run_the_job_and_read_back(spark, tmp_path):
+    # Events made up for the test; one has no time, and the last ones close the windows of the first.
+    impressions = [("a", "u", "ä b", 1000), ("a", "u", "ä b", None), (None, "u", "", 2000), ("z", "u", "end", 900_000)]
+    clicks = [("x", "a", "u", 2000), ("y", "a", None, 3000), ("z", "none", "u", 900_000)]
+    for name, rows in (("impressions", impressions), ("ad_clicks", clicks)):
+        spark.createDataFrame(rows, schemas.TABLE_SCHEMAS[name]).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+    topics, store = tmp_path / "topics", str(tmp_path / "store")
+    main(["publish", "events", str(tmp_path), "--folder", str(topics)])
+    assert spark.read.parquet(str(topics / "impressions")).count() == 3
+    main(["job", store, str(tmp_path / "checkpoint"), "--once", "--folders", str(topics / "impressions"), str(topics / "clicks")])
+    assert [(r.campaign_id, r.impressions, r.clicks) for r in read_results(spark, store).collect()] == [("ä b", 1, 2)]
+    main(["publish", "events", str(tmp_path), "--folder", str(topics)])
+    offsets = [r.offset for r in spark.read.parquet(str(topics / "clicks")).collect()]
+    assert len(offsets) == len(set(offsets)) == 6
