@@ -32,7 +32,7 @@ from clickstat.llm.tables import stored
 
 BLANK_MARK = "▁"
 SLICE_CHARS = 1 << 19
-WORDS_KEPT = 1 << 18
+WORDS_KEPT = 1 << 20
 # A blank that needs a closer look: the first or last character, or one behind other white space.
 _ODD_BLANK = re.compile(rf"\A | \Z|[\s{BLANK_MARK}] ")
 _WORD_START = re.compile(rf"(?<=[^\s{BLANK_MARK}]) (?!\Z)")
