@@ -1,29 +1,34 @@
 """Removal of passages that stand earlier in the collection, found with suffix arrays.
 
 A byte goes if a string of ``MATCH`` bytes that covers it also starts earlier: in a document
-with a smaller key, or before it in the same one. The collection is cut into shards by
-content. Every window of ``MATCH`` bytes belongs to the shard of the smallest hash among its
-``SEED``-byte strings, so equal windows always meet in one shard and neighbouring windows
-mostly stay together. Each shard sorts its windows into a suffix array: first by eight
-bytes, then only what is still tied by the next eight, and so on.
-
-Windows whose smallest hash occurs once in the whole collection cannot repeat. A table of
-marks of fixed size holds most of them back before the shuffle.
+with a smaller key, or before it in the same one. Every window of ``MATCH`` bytes is filed
+under its seed, the smallest hash among its ``SEED``-byte strings, so equal windows always
+share a seed. Neighbouring windows with one seed form a piece.
+
+Most pieces are settled by their hashes alone: a seed that occurs once cannot repeat, and of
+equal pieces all but the earliest go. Texts travel only for different pieces with one seed.
+They are dealt into shards by seed. Each shard gets a suffix array by rank doubling and
+common prefixes by Kasai's method. The pieces of a very frequent seed are split into parts;
+every two parts meet in a shard that looks up the windows of one in the sorted other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstat.llm.tables import stored
 from clickstat.llm.texts import SpanHasher, TextBlock, mixed, text_blocks
 
 MATCH = 100
 SEED = 32
-MARK_BITS = 27
+PIECE_WINDOWS = 1 << 10
 BLOCK_BYTES = 1 << 19
+SHARD_BYTES = 1 << 21
+PART_PIECES = 1 << 15
+LANE = 128
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -58,52 +63,125 @@ def pieces(block: TextBlock, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     starts = block.bounds[text] + np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     least = least[starts]
     new = np.flatnonzero((np.diff(least, prepend=0) != 0) | (np.diff(text, prepend=-1) != 0) | (np.arange(len(text)) == 0)) if len(text) else none
-    return least[new], text[new], starts[new], starts[np.append(new[1:], len(text)) - 1] if len(new) else none
+    if not len(new):
+        return least[new], none, none, none
+    first, last = starts[new], starts[np.append(new[1:], len(text)) - 1]
+    # Long runs come from text that repeats itself; cut up, they become equal pieces.
+    cuts = (last - first) // PIECE_WINDOWS + 1
+    run = np.repeat(np.arange(len(new)), cuts)
+    begin = first[run] + (np.arange(len(run)) - (np.cumsum(cuts) - cuts)[run]) * PIECE_WINDOWS
+    return least[new][run], text[new][run], begin, np.minimum(begin + PIECE_WINDOWS - 1, last[run])
 
 
-def _seed_counts(batches):
-    for batch in batches:
-        for block in text_blocks(batch["text"], BLOCK_BYTES):
-            codes = seed_codes(block.data)
-            seeds = pieces(block, codes)[0]
-            # One run may hold a seed twice, so places are counted; others that share a mark do no harm.
-            marks = np.zeros(1 << 20, bool)
-            marks[seeds >> np.uint64(44)] = True
-            found, n = np.unique(codes[marks[codes >> np.uint64(44)]], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"seed": found.view(np.int64), "n": n.astype(np.int64)})
-
-
-def repeated_marks(docs: DataFrame) -> np.ndarray:
-    """A bit table of the seeds that begin more than one run of windows."""
-    seeds = docs.select("text").mapInArrow(_seed_counts, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
-    mark = F.shiftrightunsigned("seed", 64 - MARK_BITS)
-    rows = seeds.select(F.shiftright(mark, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - MARK_BITS}) & 63 as int))").alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    table = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    table[rows["word"].to_numpy()] = rows["bits"].to_numpy()
-    return table.view(np.uint64)
-
-
-def repeated_windows(data: np.ndarray, places: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Which of the windows at ``places`` equal one that starts earlier by ``docs`` and ``starts``."""
-    eights = _eights(data)
-    tied, group, depth = np.arange(len(places)), np.zeros(len(places), np.int64), 0
-    while len(tied):
-        key = eights[places[tied] + min(depth, MATCH - 8)].astype(np.uint64)
-        order = np.argsort(key)
-        if depth:  # sort by group, then key; numbers in order of the keys leave room for both in one word
-            rank = np.empty(len(key), np.int64)
-            rank[order] = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
-            order = np.argsort(group * len(key) + rank)
-        tied, key, group = tied[order], key[order], group[order]
-        new = np.ones(len(tied) + 1, bool)
-        new[1:-1] = (key[1:] != key[:-1]) | (group[1:] != group[:-1])
-        group, alone = np.cumsum(new[:-1]), new[:-1] & new[1:]
-        tied, group, depth = tied[~alone], group[~alone], depth + 8
-        if depth >= MATCH:
-            break
-    order = np.lexsort((starts[tied], docs[tied], group))
-    tied, group = tied[order], group[order]
-    return tied[np.diff(group, prepend=-1) == 0]
+def holds_twice(codes: np.ndarray, seed: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Which pieces hold their seed at two places; only these can repeat a window of their own."""
+    marks = np.zeros(1 << 20, bool)
+    marks[seed >> np.uint64(44)] = True
+    places = np.flatnonzero(marks[codes >> np.uint64(44)])
+    known, number = np.unique(codes[places], return_inverse=True)
+    filed = np.sort(number * len(codes) + places)
+    begin = np.searchsorted(known, seed) * len(codes)
+    return np.searchsorted(filed, begin + last + MATCH - SEED, "right") - np.searchsorted(filed, begin + first) > 1
+
+
+def sort_suffixes(eights: np.ndarray, size: int) -> np.ndarray:
+    """The places 0 to ``size`` - 1 in the order of what follows them, by ``MATCH`` bytes at least.
+
+    Places are ranked by eight bytes first. The rank of the place ``depth`` bytes further on
+    then parts those still tied, which doubles the depth each time.
+    """
+    key, open_slots, depth = eights[:size], np.arange(size), 8
+    order, rank = np.arange(size), np.zeros(size + 2 * MATCH, np.int64)
+    while True:
+        turn = np.argsort(key)
+        key, suffix = key[turn], order[open_slots][turn]
+        order[open_slots] = suffix
+        new = np.ones(len(key) + 1, bool)
+        new[1:-1] = key[1:] != key[:-1]
+        rank[suffix] = np.maximum.accumulate(np.where(new[:-1], open_slots, 0)) + 1
+        open_slots = open_slots[~(new[:-1] & new[1:])]
+        if depth >= MATCH or not len(open_slots):
+            return order
+        tied = order[open_slots]
+        key = rank[tied] * (size + 1) + rank[tied + depth]
+        depth *= 2
+
+
+def repeats_the_one_before(eights: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """For each slot of a suffix array, whether its first ``MATCH`` bytes equal those of the slot before.
+
+    A place shares at most one byte less with its forerunner than the place before it did, so
+    the comparison goes on from there. Stretches of ``LANE`` places are worked on side by side.
+    """
+    slot = np.empty(len(order), np.int64)
+    slot[order] = np.arange(len(order))
+    same = np.zeros(len(order), bool)
+    shared = np.zeros(-(-len(order) // LANE), np.int64)
+    for step in range(min(LANE, len(order))):
+        at = np.arange(step, len(order), LANE)
+        before = order[slot[at] - 1]
+        shared = np.maximum(shared[: len(at)] - 1, 0)
+        going = np.arange(len(at))
+        while len(going):
+            depth = np.minimum(shared[going], MATCH - 8)
+            equal = eights[at[going] + depth] == eights[before[going] + depth]
+            going, depth = going[equal], depth[equal] + 8
+            shared[going] = depth
+            going = going[depth < MATCH]
+        shared[slot[at] == 0] = 0
+        same[slot[at]] = shared >= MATCH
+    return same
+
+
+class Shard:
+    """The windows of some pieces in sorted order: ``heads`` are the earliest of equal ones, ``repeats`` the others."""
+
+    def __init__(self, doc: np.ndarray, start: np.ndarray, texts: list[bytes]) -> None:
+        length = np.array([len(text) for text in texts], np.int64)
+        data = np.frombuffer(b"".join([*texts, bytes(MATCH + 8)]), np.uint8)
+        self.eights = _eights(data).astype(np.uint64)
+        size = int(length.sum())
+        piece = np.repeat(np.arange(len(texts)), length)
+        inside = np.arange(size) - (np.cumsum(length) - length)[piece]
+        self.doc, self.start = doc[piece], start[piece] + inside
+        order = sort_suffixes(self.eights, size)
+        group = np.cumsum(~repeats_the_one_before(self.eights, order))
+        whole = (inside <= length[piece] - MATCH)[order]  # the others run over the end of their piece
+        order, group = order[whole], group[whole]
+        tied = np.flatnonzero(np.bincount(group)[group] > 1)
+        places = order[tied]
+        order[tied] = places[np.lexsort((self.start[places], self.doc[places], group[tied]))]
+        first = np.diff(group, prepend=0) != 0
+        self.heads, self.repeats = order[first], order[~first]
+
+    def find(self, other: Shard) -> tuple[np.ndarray, np.ndarray]:
+        """The heads here and in ``other`` that are equal windows, by binary search."""
+        low, high = np.zeros(len(other.heads), np.int64), np.full(len(other.heads), len(self.heads))
+        found = np.full(len(other.heads), -1)
+        going = np.arange(len(other.heads))
+        while len(going := going[low[going] < high[going]]):
+            middle = (low[going] + high[going]) // 2
+            sign, tied = np.zeros(len(going), np.int8), np.arange(len(going))
+            for depth in (*range(0, MATCH - 8, 8), MATCH - 8):
+                here, there = self.eights[self.heads[middle[tied]] + depth], other.eights[other.heads[going[tied]] + depth]
+                sign[tied] = (here > there).astype(np.int8) - (here < there)
+                tied = tied[here == there]
+            found[going[tied]] = middle[tied]
+            low[going[sign <= 0]] = middle[sign <= 0] + 1
+            high[going[sign >= 0]] = middle[sign >= 0]
+        return self.heads[found[found >= 0]], other.heads[found >= 0]
+
+
+def repeats_in_shard(shards: list[Shard]) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every window of one shard, or of two that are merged, that stands earlier in them."""
+    doc, start = [s.doc[s.repeats] for s in shards], [s.start[s.repeats] for s in shards]
+    if len(shards) == 2:
+        left, right = shards
+        a, b = left.find(right)
+        later = (left.doc[a] > right.doc[b]) | (left.doc[a] == right.doc[b]) & (left.start[a] > right.start[b])
+        doc.append(np.where(later, left.doc[a], right.doc[b]))
+        start.append(np.where(later, left.start[a], right.start[b]))
+    return np.concatenate(doc), np.concatenate(start)
 
 
 def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray):
@@ -119,68 +197,86 @@ def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         yield pa.RecordBatch.from_pydict({"doc": docs[new], "start": starts[new], "end": (reach - shift)[last]})
 
 
-def find_repeats(docs: DataFrame, shard_bytes: int = 1 << 22) -> DataFrame:
-    """Spans to remove, ``doc``, ``start`` and ``end`` in bytes, for ``docs`` with ``doc`` and ``text``. Spans may overlap."""
-    spark = docs.sparkSession
-    marks = spark.sparkContext.broadcast(repeated_marks(docs))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, size // shard_bytes)
-
-    def cut(batches):
-        hashed = SpanHasher()
-        for batch in batches:
-            keys = batch["doc"].to_numpy(zero_copy_only=False)
-            for block in text_blocks(batch["text"], BLOCK_BYTES):
-                seed, text, first, last = pieces(block, seed_codes(block.data))
-                mark = seed >> np.uint64(64 - MARK_BITS)
-                kept = np.flatnonzero(marks.value[mark >> np.uint64(6)] >> (mark & np.uint64(63)) & np.uint64(1))
-                seed, text, first, end = seed[kept], text[kept], first[kept], last[kept] + MATCH
-                doc, start = keys[block.first + text], first - block.bounds[text]
-                # Of equal pieces in this block only the earliest goes on; the others are repeats already.
-                code = hashed(block.data, first, end)
-                order = np.lexsort((start, doc, code))
-                again = np.zeros(len(code), bool)
-                again[order[1:]] = code[order[1:]] == code[order[:-1]]
-                body = block.data.tobytes()
-                texts = [None if a else body[i:j] for a, i, j in zip(again.tolist(), first.tolist(), end.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(mixed(seed + np.uint64(1)).astype(np.uint64) % np.uint64(shards)).cast(pa.int64()), pa.array(doc), pa.array(start), pa.array(start + end - first), pa.array(texts, pa.binary())],
-                    names=["shard", "doc", "start", "end", "piece"])
-
-    def search(batches):
-        held, shard = [], None
-        for batch in batches:
-            values = batch["shard"].to_numpy()
-            cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
-            for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-                if high > low and values[low] != shard:
-                    yield from compare(held)
-                    held, shard = [], values[low]
-                held.append(batch.slice(low, high - low))
-        yield from compare(held)
-
-    def compare(held):
-        if not held:
-            return
-        rows = pa.Table.from_batches(held).combine_chunks()
-        doc, start, end = (rows[c].to_numpy() for c in ("doc", "start", "end"))
-        known = rows["piece"].is_null().to_numpy()
-        yield from _spans(doc[known], start[known], end[known])
-        doc, start, length = doc[~known], start[~known], (end - start)[~known]
-        data = np.frombuffer(b"".join(rows["piece"].drop_null().to_pylist()), np.uint8)
-        windows = length - MATCH + 1
-        piece = np.repeat(np.arange(len(doc)), windows)
-        inside = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
-        if len(piece):
-            begin = start[piece] + inside
-            found = repeated_windows(data, (np.cumsum(length) - length)[piece] + inside, doc[piece], begin)
-            yield from _spans(doc[piece[found]], begin[found], begin[found] + MATCH)
-
-    cut_up = docs.mapInArrow(cut, "shard long, doc long, start long, end long, piece binary")
-    return cut_up.repartition("shard").sortWithinPartitions("shard").mapInArrow(search, "doc long, start long, end long")
-
-
-def remove_repeats(docs: DataFrame, text: str, key: str) -> DataFrame:
+def _cut(batches):
+    """The pieces of all texts; ``known`` ones repeat an earlier piece of the same block."""
+    hashed = SpanHasher()
+    for batch in batches:
+        keys = batch["doc"].to_numpy(zero_copy_only=False)
+        for block in text_blocks(batch["text"], BLOCK_BYTES):
+            codes = seed_codes(block.data)
+            seed, text, first, last = pieces(block, codes)
+            doc, start, end = keys[block.first + text], first - block.bounds[text], last + MATCH - block.bounds[text]
+            code = hashed(block.data, first, last + MATCH)
+            order = np.lexsort((start, doc, code))
+            known = np.zeros(len(code), bool)
+            known[order[1:]] = code[order[1:]] == code[order[:-1]]
+            twice = holds_twice(codes, seed, first, last) if len(seed) else known
+            # Known repeats need not meet the others of their seed; they are spread over all tasks.
+            seed = np.where(known, mixed(code + mixed(doc.astype(np.uint64)) + start.astype(np.uint64)), seed) if len(seed) else seed
+            yield pa.RecordBatch.from_pydict({"seed": seed.view(np.int64), "code": code.view(np.int64), "doc": doc, "start": start, "end": end, "known": known, "twice": twice})
+
+
+def _fetch(batches):
+    """The texts of the wanted pieces of each document."""
+    for batch in batches:
+        for doc, text, wanted in zip(batch["doc"].to_pylist(), batch["text"], batch["wanted"], strict=True):
+            body, wanted = text.as_py().encode(), wanted.values
+            shard, side, start, end = (wanted.field(i) for i in range(4))
+            texts = [body[i:j] for i, j in zip(start.to_pylist(), end.to_pylist(), strict=True)]
+            rows = pa.RecordBatch.from_arrays([shard, side, pa.array([doc] * len(texts), pa.int64()), start, pa.array(texts, pa.binary())], names=["shard", "side", "doc", "start", "piece"])
+            # Where rows share a key, the wanted piece may lie beyond the end of one of them.
+            yield rows.filter(pa.array([len(t) >= MATCH for t in texts], pa.bool_()))
+
+
+def _search(batches):
+    """Spans that stand earlier in their shard; the rows of a shard follow each other."""
+    held, shard = [], None
+    for batch in batches:
+        values = batch["shard"].to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            if high > low and values[low] != shard:
+                yield from _compare(held)
+                held, shard = [], values[low]
+            held.append(batch.slice(low, high - low))
+    yield from _compare(held)
+
+
+def _compare(held: list[pa.RecordBatch]):
+    if held:
+        rows = pa.Table.from_batches(held)
+        side = rows["side"].to_numpy()
+        sides = [rows.filter(pa.array(side == n)) for n in np.unique(side)]
+        doc, start = repeats_in_shard([Shard(s["doc"].to_numpy(), s["start"].to_numpy(), s["piece"].to_pylist()) for s in sides])
+        yield from _spans(doc, start, start + MATCH)
+
+
+def find_repeats(docs: DataFrame, part_pieces: int = PART_PIECES) -> DataFrame:
+    """Spans to remove, ``doc``, ``start`` and ``end`` in bytes, for ``docs`` with ``doc`` and ``text``. Spans may overlap.
+
+    A seed with more than ``part_pieces`` different pieces is split into parts.
+    """
+    by_seed = Window.partitionBy("seed")
+    cut_up = docs.select("doc", "text").mapInArrow(_cut, "seed long, code long, doc long, start long, end long, known boolean, twice boolean")
+    same = F.col("code").eqNullSafe(F.lag("code").over(by_seed.orderBy("code", "doc", "start")))
+    counted = cut_up.withColumn("first", ~F.col("known") & ~same).withColumn("contents", F.sum(F.col("first").cast("long")).over(by_seed))
+    found = stored(counted.where("not first or contents > 1 or twice").drop("known", "twice"), "repeated-pieces")
+
+    wanted = found.where("first")
+    shards = max(1, (wanted.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0) // SHARD_BYTES)
+    parts = F.ceil(F.col("contents") / part_pieces)
+    part = F.pmod("code", parts)
+    others = F.when(parts > 1, F.filter(F.sequence(F.lit(0), parts - 1), lambda other: other != part)).otherwise(F.array(part))
+    met = wanted.select("seed", "doc", "start", "end", part.alias("part"), F.explode(others).alias("other"))
+    pair = F.xxhash64("seed", F.least("part", "other"), F.greatest("part", "other"))
+    shard = F.when(F.col("part") == F.col("other"), F.pmod(F.xxhash64("seed"), F.lit(shards))).otherwise(pair)
+    met = met.select("doc", F.struct(shard.alias("shard"), (F.col("part") > F.col("other")).cast("int").alias("side"), "start", "end").alias("piece"))
+    texts = docs.join(met.groupBy("doc").agg(F.collect_list("piece").alias("wanted")), "doc").mapInArrow(_fetch, "shard long, side int, doc long, start long, piece binary")
+    searched = texts.repartition("shard").sortWithinPartitions("shard").mapInArrow(_search, "doc long, start long, end long")
+    return found.where("not first").select("doc", "start", "end").union(searched)
+
+
+def remove_repeats(docs: DataFrame, text: str, key: str, part_pieces: int = PART_PIECES) -> DataFrame:
     """For each row: ``key``, ``kept`` (the remaining bytes), and ``removed``, the maximal removed spans in bytes.
 
     ``key`` is a whole number that tells documents apart; rows that share one are all cut
@@ -188,7 +284,7 @@ def remove_repeats(docs: DataFrame, text: str, key: str) -> DataFrame:
     Strings are judged on the input, not on what is left. Other columns are not read.
     """
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(key).cast("long"), F.lit(-1)).alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = find_repeats(rows.select("doc", "text")).groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = find_repeats(rows, part_pieces).groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     @F.arrow_udf("struct<kept: binary, removed: array<struct<start: long, end: long>>>")
     def cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:

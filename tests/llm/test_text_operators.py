@@ -263,7 +263,8 @@ def test_telling_terms_are_marked_in_the_whole_document(spark):
         assert [m for m in marked if m.lower() == "zorblatt" or "@" in m] == (["Zorblatt", "who@mail.example.com", "zorblatt"] if row.doc_id < 6 else [])
 
 
-def test_repeated_passages_match_a_plain_search(docs, empty):
+@pytest.mark.parametrize("part_pieces", [repeated_passages.PART_PIECES, 1])
+def test_repeated_passages_match_a_plain_search(docs, empty, part_pieces):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):
         body = (text or "").encode()
@@ -274,6 +275,26 @@ def test_repeated_passages_match_a_plain_search(docs, empty):
                 gone[at : at + 100] = b"\1" * 100
             seen.add(window)
         want[i] = hashlib.sha256(bytes(b for b, g in zip(body, gone, strict=True) if not g)).hexdigest(), sum(gone)
-    found = repeated_passages.remove_repeats(docs, "text", "doc_id").collect()
+    found = repeated_passages.remove_repeats(docs, "text", "doc_id", part_pieces).collect()
     assert {r.doc_id: (hashlib.sha256(r.kept).hexdigest(), sum(s.end - s.start for s in r.removed)) for r in found} == want
     assert repeated_passages.remove_repeats(empty, "text", "doc_id").count() == 0
+
+
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh"])
+def test_sorted_windows_match_a_plain_search(letters):
+    draw = random.Random(5)
+    source = "".join(draw.choices(letters, k=900))
+    cut = [(n, at, source[at : at + draw.randint(100, 400)].encode()) for n in range(30) for at in [draw.randint(0, 500)]]
+    halves = [repeated_passages.Shard(*(np.array(c) for c in list(zip(*half))[:2]), [row[2] for row in half]) for half in (cut[::2], cut[1::2])]
+    doc, start = repeated_passages.repeats_in_shard(halves)
+    seen, want = set(), set()
+    for n, at, text in cut:
+        for i in range(len(text) - 99):
+            window = text[i : i + 100]
+            if window in seen:
+                want.add((n, at + i))
+            seen.add(window)
+    # A window may be found both in its own half and in the other.
+    assert set(zip(doc.tolist(), start.tolist(), strict=True)) <= want
+    covered = lambda found: {(n, i + k) for n, i in found for k in range(100)}
+    assert covered(zip(doc.tolist(), start.tolist(), strict=True)) == covered(want)
