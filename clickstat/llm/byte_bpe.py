@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, pairwise
@@ -44,13 +45,14 @@ def split_pattern(letter: str = r"\p{L}", number: str = r"\p{N}", sign: str = r"
 
 
 _HAS_NEW = regex.compile(_NEW)
+_MAY_HAVE_NEW = re.compile("[\u0558-\u0cdc\u208f-\U0010ffff]")  # rules out most texts faster
 _SPLIT = regex.compile(split_pattern())
 _SPLIT_NEW = regex.compile(split_pattern(rf"(?:(?!{_NEW})\p{{L}})", rf"(?:(?!{_NEW})\p{{N}})", rf"(?:{_NEW}(?<=[\p{{L}}\p{{N}}])|[^\p{{White_Space}}\p{{L}}\p{{N}}])"))
 
 
 def splitter(text: str) -> regex.Pattern:
     """The pattern whose matches are encoded one by one; texts with new characters need a slower one."""
-    return _SPLIT if text.isascii() or not _HAS_NEW.search(text) else _SPLIT_NEW
+    return _SPLIT if text.isascii() or not _MAY_HAVE_NEW.search(text) or not _HAS_NEW.search(text) else _SPLIT_NEW
 
 
 STATE_BITS = 18
@@ -105,17 +107,17 @@ class Transducer:
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each of the binary ``pieces``, none of them empty."""
+        token = pc.index_in(pieces, self.whole)  # once for all, as it hashes the vocabulary
         ends = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False), dtype=np.int64)
         found, first = [pa.array([], pa.list_(pa.uint32()))], 0
         while first < len(pieces):
             last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + STEP_BYTES, "right")))
-            found.append(self._encode_some(pieces[first:last]))
+            found.append(self._encode_some(pieces[first:last], token[first:last]))
             first = last
         return pa.concat_arrays(found)
 
-    def _encode_some(self, pieces: pa.Array) -> pa.ListArray:
+    def _encode_some(self, pieces: pa.Array, token: pa.Array) -> pa.ListArray:
         sizes = pc.binary_length(pieces).to_numpy(zero_copy_only=False).astype(np.int64)
-        token = pc.index_in(pieces, self.whole)
         known = np.flatnonzero(token.is_valid())
         longer = [(i, self._encode_long(pieces[i].as_py())) for i in np.flatnonzero((sizes > SHORT_PIECE) & token.is_null().to_numpy(zero_copy_only=False)).tolist()]
         if len(self.states) > STATES_KEPT:
