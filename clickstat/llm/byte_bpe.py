@@ -58,7 +58,7 @@ def splitter(text: str) -> regex.Pattern:
 STATE_BITS = 18
 STATES_KEPT = 1 << 17
 PAIRS_KEPT = 1 << 18
-STEP_BYTES = 1 << 15
+STEP_BYTES = 1 << 17
 SHORT_PIECE = 64
 FEW_TOKENS = 16
 END = 0xFF  # never part of UTF-8, so it can stand for the end of a piece
