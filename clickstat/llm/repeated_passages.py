@@ -7,8 +7,8 @@ share a seed. Neighbouring windows with one seed form a piece.
 
 Most pieces are settled by their hashes alone: a seed that occurs once cannot repeat, and of
 equal pieces all but the earliest go. Texts travel only for different pieces with one seed.
-They are dealt into shards by seed. Each shard gets a suffix array by rank doubling and
-common prefixes by Kasai's method. The pieces of a very frequent seed are split into parts;
+They are dealt into shards by seed. Each shard gets a suffix array by rank doubling, which
+gives equal windows the same rank. The pieces of a very frequent seed are split into parts;
 every two parts meet in a shard that looks up the windows of one in the sorted other.
 """
 
@@ -28,7 +28,6 @@ PIECE_WINDOWS = 1 << 10
 BLOCK_BYTES = 1 << 19
 SHARD_BYTES = 1 << 21
 PART_PIECES = 1 << 15
-LANE = 128
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -84,14 +83,15 @@ def holds_twice(codes: np.ndarray, seed: np.ndarray, first: np.ndarray, last: np
     return np.searchsorted(filed, begin + last + MATCH - SEED, "right") - np.searchsorted(filed, begin + first) > 1
 
 
-def sort_suffixes(eights: np.ndarray, size: int) -> np.ndarray:
-    """The places 0 to ``size`` - 1 in the order of what follows them, by ``MATCH`` bytes at least.
+def sort_suffixes(eights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places 0 to ``size`` - 1 in the order of the ``MATCH`` bytes from each on, and their ranks in that order.
 
     Places are ranked by eight bytes first. The rank of the place ``depth`` bytes further on
-    then parts those still tied, which doubles the depth each time.
+    then parts those still tied, which doubles the depth each time. The last step is shorter, so
+    that it ends at ``MATCH`` bytes: places share a rank exactly if those bytes are equal.
     """
     key, open_slots, depth = eights[:size], np.arange(size), 8
-    order, rank = np.arange(size), np.zeros(size + 2 * MATCH, np.int64)
+    order, rank = np.arange(size), np.zeros(size + MATCH, np.int64)
     while True:
         turn = np.argsort(key)
         key, suffix = key[turn], order[open_slots][turn]
@@ -100,37 +100,11 @@ def sort_suffixes(eights: np.ndarray, size: int) -> np.ndarray:
         new[1:-1] = key[1:] != key[:-1]
         rank[suffix] = np.maximum.accumulate(np.where(new[:-1], open_slots, 0)) + 1
         open_slots = open_slots[~(new[:-1] & new[1:])]
-        if depth >= MATCH or not len(open_slots):
-            return order
-        tied = order[open_slots]
-        key = rank[tied] * (size + 1) + rank[tied + depth]
-        depth *= 2
-
-
-def repeats_the_one_before(eights: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For each slot of a suffix array, whether its first ``MATCH`` bytes equal those of the slot before.
-
-    A place shares at most one byte less with its forerunner than the place before it did, so
-    the comparison goes on from there. Stretches of ``LANE`` places are worked on side by side.
-    """
-    slot = np.empty(len(order), np.int64)
-    slot[order] = np.arange(len(order))
-    same = np.zeros(len(order), bool)
-    shared = np.zeros(-(-len(order) // LANE), np.int64)
-    for step in range(min(LANE, len(order))):
-        at = np.arange(step, len(order), LANE)
-        before = order[slot[at] - 1]
-        shared = np.maximum(shared[: len(at)] - 1, 0)
-        going = np.arange(len(at))
-        while len(going):
-            depth = np.minimum(shared[going], MATCH - 8)
-            equal = eights[at[going] + depth] == eights[before[going] + depth]
-            going, depth = going[equal], depth[equal] + 8
-            shared[going] = depth
-            going = going[depth < MATCH]
-        shared[slot[at] == 0] = 0
-        same[slot[at]] = shared >= MATCH
-    return same
+        if depth == MATCH or not len(open_slots):
+            return order, rank[order]
+        tied, step = order[open_slots], min(depth, MATCH - depth)
+        key = rank[tied] * (size + 1) + rank[tied + step]
+        depth += step
 
 
 class Shard:
@@ -144,8 +118,7 @@ class Shard:
         piece = np.repeat(np.arange(len(texts)), length)
         inside = np.arange(size) - (np.cumsum(length) - length)[piece]
         self.doc, self.start = doc[piece], start[piece] + inside
-        order = sort_suffixes(self.eights, size)
-        group = np.cumsum(~repeats_the_one_before(self.eights, order))
+        order, group = sort_suffixes(self.eights, size)
         whole = (inside <= length[piece] - MATCH)[order]  # the others run over the end of their piece
         order, group = order[whole], group[whole]
         tied = np.flatnonzero(np.bincount(group)[group] > 1)

@@ -298,3 +298,19 @@ def test_sorted_windows_match_a_plain_search(letters):
     assert set(zip(doc.tolist(), start.tolist(), strict=True)) <= want
     covered = lambda found: {(n, i + k) for n, i in found for k in range(100)}
     assert covered(zip(doc.tolist(), start.tolist(), strict=True)) == covered(want)
+
+
+def test_windows_of_texts_that_repeat_themselves_match_a_plain_search():
+    draw = random.Random(1)
+    for _ in range(300):
+        texts = [b"".join(bytes(draw.choices(b"abc", k=draw.randint(1, 30))) * draw.randint(1, 30) for _ in range(5))[:1500] for _ in range(2)]
+        texts = [text for text in texts if len(text) >= 100]
+        seen, want = set(), set()
+        for n, text in enumerate(texts):
+            for at in range(len(text) - 99):
+                if text[at : at + 100] in seen:
+                    want.add((n, at))
+                seen.add(text[at : at + 100])
+        if texts:
+            doc, start = repeated_passages.repeats_in_shard([repeated_passages.Shard(np.arange(len(texts)), np.zeros(len(texts), np.int64), texts)])
+            assert set(zip(doc.tolist(), start.tolist(), strict=True)) == want
