@@ -291,3 +291,21 @@ def test_continuous_job_writes_marked_csv_store(spark, tmp_path):
     while _time.time() < deadline and not all(os.path.exists(os.path.join(out, d, "_SUCCESS")) for d in dirs):
         _time.sleep(0.5)
     assert all(os.path.exists(os.path.join(out, d, "_SUCCESS")) for d in dirs)
+
+
+def test_job_adds_one_file_per_campaign_and_trigger(spark, tmp_path):
+    import os
+
+    from clickstat.streaming.job import start_ctr_job
+
+    times = [T0 + n * 30_000 for n in range(40)]
+    rows = {
+        "impressions": [(f"i{t}", "u", "one", t) for t in times] + [("zi", "z", "zz", T0 + 9_000_000)],
+        "clicks": [(f"c{t}", f"i{t}", "u", t) for t in times] + [("zc", "zk", "z", T0 + 9_000_000)],
+    }
+    for topic, events in rows.items():
+        _records(spark, events, topic).coalesce(1).write.parquet(f"{tmp_path}/{topic}")
+    streams = (stream_table(spark, f"{tmp_path}/{topic}", name) for topic, name in (("impressions", "impression_messages"), ("clicks", "click_messages")))
+    start_ctr_job(spark, *streams, f"{tmp_path}/out", f"{tmp_path}/cp", trigger={"availableNow": True}, query_name="one-file").awaitTermination()
+    files = [name for name in os.listdir(f"{tmp_path}/out/campaign_id=one") if name.startswith("part-")]
+    assert len(files) == 1 and len(open(f"{tmp_path}/out/campaign_id=one/{files[0]}").readlines()) == 40
