@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstat import schemas
+from clickstat.operators.counting import sliding_ctr, window_ctr
 from clickstat.plans import attribution, ctr
 from tests.conftest import assert_matches_sql, plan_sql, rows_of, tables_dir
 
@@ -109,3 +110,10 @@ def test_campaign_status_ctr_small_tables(spark, tmp_path):
         (True, "active"): (1, 1, 0, 0, None, 0.0),
         (False, None): (1, 2, 2, 2, 1.0, 1.0),
     }
+
+
+def test_an_id_seen_in_several_steps_counts_once_in_each_sliding_window(spark):
+    rows = [("i1", "a", minute * 60_000 + 5) for minute in (-3, 0, 0, 1, 4, 9, 30)] + [("i2", None, 59_999), ("i2", None, 60_000)]
+    pairs = spark.createDataFrame([(i, c, t, f"k{t % 7}" if t % 2 else None) for i, c, t in rows], "impr_id string, campaign_id string, impr_ts long, click_id string")
+    pairs = pairs.withColumn("impr_time", F.timestamp_millis("impr_ts"))
+    assert rows_of(sliding_ctr(pairs, 60_000, 5)) == rows_of(window_ctr(pairs, "5 minutes", slide="1 minute"))
