@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.llm.tables import stored
+from clickstat.session import stored
 
 # Elements that never hold main text. A page's header does not, but that of an article does.
 SIDE_ELEMENTS = frozenset("title nav footer aside menu dialog form button select option textarea script style noscript template iframe object canvas svg math audio video map".split())

@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.llm.tables import stored
 from clickstat.llm.texts import SpanHasher, TextBlock, mixed, text_blocks
+from clickstat.session import stored
 
 MATCH = 100
 SEED = 32

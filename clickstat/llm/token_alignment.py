@@ -28,7 +28,7 @@ import tokenizers
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.llm.tables import stored
+from clickstat.session import stored
 
 BLANK_MARK = "▁"
 SLICE_CHARS = 1 << 19

@@ -9,7 +9,7 @@ from clickstat.config import DEFAULT, CtrSettings
 from clickstat.operators.click_model import MODEL, score, time_cut, train
 from clickstat.operators.exposure import clicked_impressions, with_exposure
 from clickstat.plans.ctr import distinct_events
-from clickstat.session import fresh_dir, use_utc
+from clickstat.session import fresh_dir, stored, use_utc
 from clickstat.sources.tables import read_impressions
 
 # Campaigns of one user are paired in square blocks of about this side.
@@ -60,8 +60,9 @@ def click_probability_model(
     folder), so that ``clickstat.operators.click_model.score`` can apply it to later impressions.
     """
     impressions, clicks = distinct_events(spark, tables_dir, users=True)
-    cut = F.lit(time_cut(impressions, train_share))
-    rows = clicked_impressions(impressions, clicks, settings.attribution_ms)
+    # Training goes over the rows several times; the join behind them runs once.
+    rows = stored(clicked_impressions(impressions, clicks, settings.attribution_ms), "clicked-impressions")
+    cut = F.lit(time_cut(rows, train_share))
     path = model_dir or fresh_dir(spark, "click-model")
     train(rows.where(F.col("ts") <= cut)).write.parquet(path)
     later = rows.where(F.col("ts") > cut)

@@ -54,3 +54,12 @@ def test_later_impressions_get_fair_probabilities(spark, tmp_path, sf):
     assert all(means[a] > means[b] for a in known.index for b in known.index if known[a] >= 2 * known[b] and a in means and b in means)
     again = score(spark.createDataFrame([("i", None, "never seen", 0)], schemas.IMPRESSION), spark.read.schema(MODEL).parquet(saved)).first()
     assert abs(again.probability - learned["clicked"].mean()) < 0.01
+
+
+def test_the_model_is_trained_on_stored_rows(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(f"i{n}", f"u{n % 7}", f"c{n % 3}", n) for n in range(100)], schemas.IMPRESSION).write.parquet(f"{tmp_path}/impressions.parquet")
+    spark.createDataFrame([(f"k{n}", f"i{n}", f"u{n % 7}", n) for n in range(0, 100, 5)], schemas.CLICK).write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    plans, train = [], exposure.train
+    monkeypatch.setattr(exposure, "train", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or train(rows))
+    assert exposure.click_probability_model(spark, str(tmp_path)).count() == 20
+    assert len(plans) == 1 and "Join" not in plans[0]
