@@ -201,6 +201,15 @@ def test_bad_documents_that_pass_the_rules_are_caught(spark):
     assert kept[1] > 0.9 and kept[0] < 0.1
 
 
+def test_every_document_counts_in_the_forest(spark):
+    table = spark.createDataFrame([(i, words(i, 40), int(i % 10 > 0)) for i in range(700)], "doc_id long, text string, good int")
+    forest = quality.learn(table, "text", "doc_id", table, "good").forest
+    found = quality.count_rules(pa.array([words(i, 40) for i in range(700)]))
+    counts = forest.counts(quality.statistics(found))
+    assert (counts.sum(axis=1) == 700).all()
+    assert np.allclose(forest.depth, forest.filled(counts).depth) and forest.usual_depth == forest.filled(counts).usual_depth
+
+
 def test_toxicity_holds_on_unseen_texts(spark):
     # Made-up texts; one invented word stands for abuse.
     rows = [(i, words(i, 30) + (" zzbad" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(2500)]
