@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
+import mmap
 import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
@@ -58,6 +60,7 @@ def splitter(text: str) -> regex.Pattern:
 STATE_BITS = 18
 STATES_KEPT = 1 << 17
 PAIRS_KEPT = 1 << 18
+FIRST_STEPS = 1 << 18
 STEP_BYTES = 1 << 17
 SHORT_PIECE = 64
 FEW_TOKENS = 16
@@ -98,11 +101,15 @@ class Transducer:
 
     def _forget(self) -> None:
         """Only the start: nothing read, no token before."""
-        self.states = [((0, None, ()),)]
-        self.numbers = {self.states[0]: 0}
-        # All steps, 0 where unknown: the place of the output in ``pool``, its length and the next state.
-        # Keys begin with the byte, so that bytes which never occur take no memory.
-        self.table = np.zeros(256 << STATE_BITS, np.int64)
+        self.states: list[bytes] = []
+        self.numbers: dict[bytes, int] = {}
+        self._number(((0, None, ()),))
+        # The number of the step for each byte and state, 0 where unknown. Keys begin with the byte, so that
+        # bytes which never occur take no memory; numpy would ask for large pages and so fill the gaps.
+        self.table = np.frombuffer(mmap.mmap(-1, 4 * 256 << STATE_BITS), np.int32)
+        # Each step: the place of the output in ``pool``, its length and the next state.
+        self.steps = np.zeros(FIRST_STEPS, np.int64)
+        self.steps_known = 1
         self.pool = array("I", range(self.never))
 
     def encode(self, pieces: pa.Array) -> pa.ListArray:
@@ -134,11 +141,12 @@ class Transducer:
             byte = data[begin[:going] + at].astype(np.int64)
             byte[reading:] = END
             keys = byte << STATE_BITS | state[:going]
-            step = self.table[keys]
-            if not step.all():
-                for key in np.unique(keys[step == 0]).tolist():
+            number = self.table[keys]
+            if not number.all():
+                for key in np.unique(keys[number == 0]).tolist():
                     self._step(key)
-                step = self.table[keys]
+                number = self.table[keys]
+            step = self.steps[number]
             state[:going] = step & 0xFFFFFF
             length = step >> 24 & 0xFF
             output = np.flatnonzero(length)
@@ -164,23 +172,32 @@ class Transducer:
         state, out = 0, []
         for byte in (*piece, END):
             if len(self.states) > STATES_KEPT:
-                ways = self.states[state]
+                ways = self._ways(state)
                 self._forget()
                 state = self._number(ways)
             key = byte << STATE_BITS | state
-            step = int(self.table[key]) or self._step(key)
+            step = int(self.steps[self.table[key]]) or self._step(key)
             out += self.pool[step >> 32 : (step >> 32) + (step >> 24 & 0xFF)]
             state = step & 0xFFFFFF
         return out
 
     def _number(self, ways: tuple) -> int:
-        number = self.numbers.setdefault(ways, len(self.states))
+        packed = marshal.dumps(ways, 2)  # a tenth of the memory; equal ways give equal bytes in this version
+        number = self.numbers.setdefault(packed, len(self.states))
         if number == len(self.states):
-            self.states.append(ways)
+            self.states.append(packed)
         return number
 
+    def _ways(self, state: int) -> tuple:
+        return marshal.loads(self.states[state])
+
     def _keep(self, key: int, goal: int, out: tuple[int, ...]) -> int:
-        self.table[key] = step = (len(self.pool) << 8 | len(out)) << 24 | goal
+        if self.steps_known == len(self.steps):
+            self.steps = np.concatenate([self.steps, np.zeros_like(self.steps)])
+        step = (len(self.pool) << 8 | len(out)) << 24 | goal
+        self.steps[self.steps_known] = step
+        self.table[key] = self.steps_known
+        self.steps_known += 1
         self.pool.extend(out)
         return step
 
@@ -188,9 +205,9 @@ class Transducer:
         """Finds the next state and the output for a state and a byte. At the end, the one way that ends in a token wins."""
         byte, state = key >> STATE_BITS, key & (1 << STATE_BITS) - 1
         if byte == END:
-            return self._keep(key, 1, next(tail for node, _, tail in self.states[state] if node == 0))
+            return self._keep(key, 1, next(tail for node, _, tail in self._ways(state) if node == 0))
         ways = []
-        for node, last, tail in self.states[state]:
+        for node, last, tail in self._ways(state):
             node = self.children[node].get(byte)
             if node is None:
                 continue

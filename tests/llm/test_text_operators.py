@@ -156,6 +156,19 @@ def test_bpe_gives_the_ids_of_the_merge_rule(spark, docs):
     assert "".join(codec.decode([half])) == "�"
 
 
+def test_bpe_memory_follows_the_steps_in_use():
+    def resident_mb():
+        with open("/proc/self/statm") as numbers:
+            return int(numbers.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+    codec = byte_bpe.Codec(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")))
+    list(codec.encode(["one"]))
+    before = resident_mb()
+    # Made up for the test: pairs of letters from many scripts, so that most byte values occur.
+    list(codec.encode(["".join(f" {chr(i)}{chr(i + 1)}" for i in range(0xA0, 0xD000, 97))]))
+    assert resident_mb() - before < 60
+
+
 def test_bpe_ids_do_not_depend_on_what_is_remembered(monkeypatch):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     texts = [text or "" for text in TEXTS] + ["".join(random.Random(5).choices("aeinst", k=700))]
