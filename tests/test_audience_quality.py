@@ -50,6 +50,25 @@ def test_late_rows_match_a_sequential_scan(spark, sf):
         assert row.max_behind_ms == (int(late.max()) if len(late) else None)
 
 
+def test_arrival_order_deals_one_large_file_over_many_tasks(spark):
+    from clickstat.operators.arrival import with_prior_max
+
+    rows = 200_000
+    row = F.col("id")
+    # Each two neighbours are swapped: 1, 0, 3, 2 and so on.
+    df = spark.range(rows).select(F.lit("part-0").alias("source_file"), row.alias("source_row"), row.bitwiseXOR(F.lit(1)).alias("ts"))
+    seen = with_prior_max(df)
+    expected = F.when(F.col("source_row") > 0, F.col("source_row") - F.when(F.col("source_row") % 2 == 0, 1).otherwise(0))
+    assert seen.where(~F.col("prior_max").eqNullSafe(expected)).isEmpty()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        tasks = [r.rows for r in seen.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"), F.max("prior_max")).collect()]
+    finally:
+        spark.conf.unset(merging)
+    assert sum(tasks) == rows and max(tasks) <= rows / 2
+
+
 def test_late_rows_across_chunks(spark, tmp_path):
     # Small chunks force the prefix scan across many chunks and two files.
     from clickstat.operators.arrival import with_prior_max
