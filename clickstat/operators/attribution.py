click_rate_by_exposure: number impressions before joining clicks

Symptom: click_rate_by_exposure shuffles far more than it reads.
Evidence: Two of the ten shuffles came from reading and deduplicating the impressions a second time, only to count each user's earlier views; the sums went back for every row, though most rows have no earlier stretch. All columns went along into the join with clicks.
Fix: Earlier views are summed from the rows that are numbered anyway, and only stretches with earlier ones get a sum. The join comes last and only asks whether a click exists, so it takes the id, the time and the exposure of an impression.
Effect: at 1 GB of input CPU 912 -> 695 s, shuffle 6.55 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.62 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 721 -> 705 MB; at 6 GB of input CPU 3724 -> 2787 s, shuffle 39.11 -> 22.06 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 3.74 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 973 -> 736 s, shuffle 6.50 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.62 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 721 -> 705 MB.

@@ -13,20 +13,23 @@ in streaming.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions.time import event_time, millis_interval
 
 
-def impression_side(impressions: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Impressions as ``impr_id, campaign_id, impr_user_id, impr_ts, impr_time``."""
+def impression_side(impressions: DataFrame, watermark: str | None = None, more: Sequence[str] = ()) -> DataFrame:
+    """Impressions as ``impr_id, campaign_id, impr_user_id, impr_ts, impr_time``, and the columns ``more``."""
     side = impressions.select(
         F.col("impr_id"),
         F.col("campaign_id"),
         F.col("user_id").alias("impr_user_id"),
         F.col("ts").alias("impr_ts"),
         event_time("ts").alias("impr_time"),
+        *more,
     )
     return side.withWatermark("impr_time", watermark) if watermark else side
 
@@ -43,12 +46,15 @@ def click_side(clicks: DataFrame, watermark: str | None = None) -> DataFrame:
     return side.withWatermark("click_time", watermark) if watermark else side
 
 
-def pair_condition(within_ms: int, lower_ms: int = 0) -> Column:
-    """Equal ``impr_id`` and the click within ``[lower_ms, within_ms]`` of the impression."""
-    lower = F.col("impr_time") if lower_ms == 0 else F.col("impr_time") + millis_interval(lower_ms)
-    return (F.col("impr_id") == F.col("click_impr_id")) & F.col("click_time").between(
-        lower, F.col("impr_time") + millis_interval(within_ms)
-    )
+def pair_condition(within_ms: int, lower_ms: int = 0, outer: bool = False) -> Column:
+    """Equal ``impr_id`` and the click within ``[lower_ms, within_ms]`` of the impression.
+
+    ``outer`` is for a subquery over clicks; the query around it calls its rows ``impression``. Without
+    that name, ``impr_id`` could mean the column that the clicks were made from.
+    """
+    impr_id, impr_time = (F.col(f"impression.{c}").outer() if outer else F.col(c) for c in ("impr_id", "impr_time"))
+    lower = impr_time if lower_ms == 0 else impr_time + millis_interval(lower_ms)
+    return (impr_id == F.col("click_impr_id")) & F.col("click_time").between(lower, impr_time + millis_interval(within_ms))
 
 
 def join_sides(impressions: DataFrame, clicks: DataFrame, within_ms: int = 15_000, how: str = "inner") -> DataFrame:
@@ -56,9 +62,13 @@ def join_sides(impressions: DataFrame, clicks: DataFrame, within_ms: int = 15_00
 
     With ``how="left"`` every impression is kept; a ``matched`` flag tells attributed
     pairs from impressions without a click, since a pair's ``click_id`` may be null.
+    With ``how="exists"`` every impression row comes once, without click columns, and
+    ``matched`` tells whether it has a pair.
     """
     if how == "inner":
         return impressions.join(clicks, pair_condition(within_ms), "inner")
+    if how == "exists":
+        return impressions.alias("impression").withColumn("matched", clicks.where(pair_condition(within_ms, outer=True)).exists())
     flagged = clicks.withColumn("matched", F.lit(True))
     joined = impressions.join(flagged, pair_condition(within_ms), how)
     return joined.withColumn("matched", F.coalesce(F.col("matched"), F.lit(False)))
@@ -70,14 +80,16 @@ def attribute_clicks(
     within_ms: int = 15_000,
     how: str = "inner",
     watermark: str | None = None,
+    more: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs of impression and click rows under the attribution rule.
 
     ``impressions`` and ``clicks`` have the event-table columns. The result has the
-    columns of both prepared sides; ``how="left"`` keeps unclicked impressions.
+    columns of both prepared sides, and the columns ``more`` of the impressions;
+    ``how="left"`` keeps unclicked impressions, ``how="exists"`` only flags the clicked ones.
     """
     return join_sides(
-        impression_side(impressions, watermark),
+        impression_side(impressions, watermark, more),
         click_side(clicks, watermark),
         within_ms,
         how,

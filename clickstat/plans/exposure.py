@@ -24,7 +24,8 @@ def click_rate_by_exposure(spark: SparkSession, tables_dir: str, settings: CtrSe
     """
     impressions, clicks = distinct_events(spark, tables_dir, users=True)
     whole = impressions.where(F.col("user_id").isNotNull() & F.col("campaign_id").isNotNull())
-    numbered = with_exposure(clicked_impressions(whole, clicks, settings.attribution_ms))
+    # Numbered first, rows no longer need their user and campaign when they meet the clicks.
+    numbered = clicked_impressions(with_exposure(whole), clicks, settings.attribution_ms)
     counts = numbered.groupBy("exposure").agg(F.count(F.lit(1)).alias("shown"), F.count_if("clicked").alias("clicked"))
     return counts.select("exposure", "shown", "clicked", (F.col("clicked") / F.col("shown")).alias("click_rate"))
 

@@ -63,3 +63,29 @@ def test_the_model_is_trained_on_stored_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exposure, "train", lambda rows: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or train(rows))
     assert exposure.click_probability_model(spark, str(tmp_path)).count() == 20
     assert len(plans) == 1 and "Join" not in plans[0]
+
+
+def test_exposure_leaves_out_rows_without_a_user_campaign_or_time(spark):
+    hour = exposures.STRETCH_MS
+    rows = [("i1", "u", "c", 0), ("i2", None, "c", 1), ("i3", "u", None, 2), ("i4", "u", "c", None), (None, "u", "c", hour), ("i1", "u", "c", 5 * hour), ("i1", "u", "c", 5 * hour)]
+    got = exposures.with_exposure(spark.createDataFrame(rows, schemas.IMPRESSION)).collect()
+    assert sorted((r.ts, r.exposure) for r in got) == [(0, 1), (hour, 2), (5 * hour, 3), (5 * hour, 4)]
+
+
+def test_clicked_impressions_come_once_and_keep_further_columns(spark):
+    shown = [("i1", "u", "c", 0), ("i1", "u", "c", 9_000), ("i1", None, "c", 0), ("i2", "u", None, 0), ("i3", "u", "c", 0)]
+    clicked_at = [("k1", "i1", "u", 0), ("k2", "i1", "v", 15_000), (None, "i2", None, 15_001), ("k3", None, "u", 0), (None, "i3", None, 1)]
+    impressions = spark.createDataFrame([(*row, n) for n, row in enumerate(shown)], schemas.IMPRESSION.fieldNames() + ["number"])
+    got = exposures.clicked_impressions(impressions, spark.createDataFrame(clicked_at, schemas.CLICK)).orderBy("number").collect()
+    assert [(r.impr_id, r.user_id, r.campaign_id, r.ts) for r in got] == shown
+    assert [r.clicked for r in got] == [True, True, True, False, True]
+
+
+def test_exposure_reads_and_shuffles_impressions_once(spark, tmp_path):
+    spark.createDataFrame([(f"i{n}", f"u{n % 7}", f"c{n % 3}", n * 600_000) for n in range(300)], schemas.IMPRESSION).write.parquet(f"{tmp_path}/impressions.parquet")
+    spark.createDataFrame([(f"k{n}", f"i{n}", "u", n * 600_000) for n in range(0, 300, 5)], schemas.CLICK).write.parquet(f"{tmp_path}/ad_clicks.parquet")
+    rates = exposure.click_rate_by_exposure(spark, str(tmp_path))
+    assert sum(r.clicked for r in rates.collect()) == 60
+    plan = rates._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert "ReusedExchange" in plan and len(scans) == 2
