@@ -117,3 +117,11 @@ def test_an_id_seen_in_several_steps_counts_once_in_each_sliding_window(spark):
     pairs = spark.createDataFrame([(i, c, t, f"k{t % 7}" if t % 2 else None) for i, c, t in rows], "impr_id string, campaign_id string, impr_ts long, click_id string")
     pairs = pairs.withColumn("impr_time", F.timestamp_millis("impr_ts"))
     assert rows_of(sliding_ctr(pairs, 60_000, 5)) == rows_of(window_ctr(pairs, "5 minutes", slide="1 minute"))
+
+
+def test_sliding_windows_across_blocks_of_time_need_one_time_column(spark):
+    minutes = [*range(-3, 3), *range(55, 66), 119, 120, 121, 300]
+    rows = [(f"i{m % 4}", f"k{m}" if m % 3 else None, c, m * 60_000 + 7) for m in minutes for c in ("busy", None)]
+    pairs = spark.createDataFrame(rows, "impr_id string, click_id string, campaign_id string, ts long")
+    pairs = pairs.select("impr_id", "click_id", "campaign_id", F.timestamp_millis("ts").alias("impr_time"))
+    assert rows_of(sliding_ctr(pairs, 60_000, 5)) == rows_of(window_ctr(pairs, "5 minutes", slide="1 minute"))
